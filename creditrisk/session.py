@@ -62,3 +62,32 @@ def output_path(spark: SparkSession, name: str) -> str:
     """A new, unique location under the checkpoint root for a table written by a job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Jobs that run Python code on executors (``mapInPandas``) reference functions of this
+    package; like ``--py-files``, the package is zipped on the driver and distributed by
+    Spark with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="creditrisk-pyfiles-")
+    archive = os.path.join(folder, "creditrisk.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("creditrisk", os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
