@@ -291,3 +291,42 @@ def min_support_filter(spark: SparkSession, table_dir: str) -> DataFrame:
     """Loans whose purpose occurs at least 1,000 times, with that count."""
     df = loan_book(spark, table_dir).select("loan_id", "purpose")
     return profiling.min_support_filter(df, "purpose", min_count=1000).select("loan_id", "purpose", "purpose_count")
+
+
+def portfolio_insights(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Dashboard tables in one long frame (panel, label, x, y, n).
+
+    ``grade_default_rate``: default rate (y) and loans (n) per grade decoded from its stored
+    frequency share; ``dti_vs_rate``: an exact random sample of 2,000 loans with debt ratio (x)
+    and interest rate (y), labelled by default; ``income_histogram``: 30 bins of incomes in INR
+    up to the display cap, with bin edges (x, y) and counts. Rates and counts use every loan.
+    """
+    from creditrisk.operators.applications import frequency_code
+    from creditrisk.sources.bundle import load_bundle
+
+    bundle = load_bundle(spark, table_dir)
+    df = _labelled(spark, table_dir)
+    decode: dict = {}
+    for cat, freq in sorted(bundle.category_freq().get("grade", {}).items()):
+        decode.setdefault(freq, cat)
+    share = frequency_code(F.col("grade"), "grade", bundle).cast("double")
+    mapping = F.create_map(*[x for freq, cat in decode.items() for x in (F.lit(float(freq)), F.lit(cat))]) if decode else None
+    decoded = F.coalesce(F.try_element_at(mapping, share), F.lit("Unknown")) if mapping is not None else F.lit("Unknown")
+    rates = (
+        df.select(decoded.alias("label"), "is_default")
+        .groupBy("label")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("is_default").alias("y"))
+        .select(F.lit("grade_default_rate").alias("panel"), "label", F.lit(None).cast("double").alias("x"), "y", "n")
+    )
+    points = profiling.sample_n(df.select("loan_id", "dti", "int_rate", "is_default"), 2000, key="loan_id", seed=42).select(
+        F.lit("dti_vs_rate").alias("panel"),
+        F.col("is_default").cast("string").alias("label"),
+        F.col("dti").cast("double").alias("x"),
+        F.col("int_rate").cast("double").alias("y"),
+        F.lit(1).cast("long").alias("n"),
+    )
+    incomes = df.select(to_inr(F.col("annual_inc")).alias("income_inr")).where(F.col("income_inr") <= to_inr(F.lit(INCOME_DISPLAY_CAP_USD)))
+    hist = profiling.histogram(incomes, "income_inr", bins=30).select(
+        F.lit("income_histogram").alias("panel"), F.col("bin").cast("string").alias("label"), F.col("lower").alias("x"), F.col("upper").alias("y"), "n"
+    )
+    return rates.unionByName(points).unionByName(hist)
