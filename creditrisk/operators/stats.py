@@ -12,9 +12,10 @@ task. Here an exact quantile takes two distributed passes instead:
 1. ``percentile_approx`` (a mergeable sketch with rank error ``1 / accuracy``) gives, for
    each wanted probability p, two bracketing values: the approximate quantiles at
    ``p - d`` and ``p + d``. The exact answer lies between them.
-2. One aggregate counts the values below the lower bracket and collects, sorted, only the
-   values inside the bracket (about ``2 d n`` of them). The value at rank ``floor((n-1) p)``
-   and its neighbour are read from that short list and interpolated linearly.
+2. One aggregate counts the values below the lower bracket, and a partially aggregated
+   ``groupBy`` reduces the values inside the bracket (about ``2 d n`` rows) to distinct
+   (value, count) pairs. The value at rank ``floor((n-1) p)`` and its neighbour are read
+   from those pairs and interpolated linearly.
 
 If a bracket turns out too narrow (checked from the counts), it is widened and pass 2 is
 repeated for those columns only. The driver only ever holds the bracketed values.
@@ -130,11 +131,14 @@ def _widen(base: DataFrame, group_col: str | None, items: list, width: float, ac
 
 
 def _bracket_pass(base: DataFrame, group_col: str | None, pending: list) -> list:
-    """Count values below each lower bracket and collect the values inside each bracket.
+    """For each pending quantile: the count of values below its lower bracket, and the values
+    inside the bracket expanded from (value, count) pairs.
 
-    Identical brackets (same group, column and bounds) share one aggregate.
+    Values inside a bracket are reduced to distinct (value, count) pairs with a partially
+    aggregated ``groupBy``, so a value repeated by a third of the rows stays one pair.
+    Identical brackets (same group, column and bounds) share the work.
     """
-    aggs, slots = [], {}
+    below_aggs, inside_items, slots = [], [], {}
     for g, c, _p, _lo, _hi, _frac, lower, upper, _n in pending:
         key = (g, c, lower, upper)
         if key in slots:
@@ -148,16 +152,45 @@ def _bracket_pass(base: DataFrame, group_col: str | None, pending: list) -> list
             inside = inside & (v >= F.lit(lower))
         if upper is not None:
             inside = inside & (v <= F.lit(upper))
-        aggs.append(F.count_if(in_group & below).alias(f"b{j}"))
-        aggs.append(F.sort_array(F.collect_list(F.when(in_group & inside, v))).alias(f"v{j}"))
-    row = base.agg(*aggs).collect()[0]
+        below_aggs.append(F.count_if(in_group & below).alias(f"b{j}"))
+        inside_items.append(F.when(in_group & inside, F.struct(F.lit(j).alias("slot"), v.alias("v"))))
+    below_row = base.agg(*below_aggs).collect()[0]
+    pairs = (
+        base.select(F.explode(F.array_compact(F.array(*inside_items))).alias("it"))
+        .groupBy(F.col("it.slot").alias("slot"), F.col("it.v").alias("v"))
+        .agg(F.count(F.lit(1)).alias("k"))
+        .collect()
+    )
+    by_slot: dict = {}
+    for r in pairs:
+        by_slot.setdefault(r["slot"], []).append((r["v"], r["k"]))
     out = []
     for g, c, _p, _lo, _hi, _frac, lower, upper, _n in pending:
         j = slots[(g, c, lower, upper)]
-        out.append((row[f"b{j}"], row[f"v{j}"]))
+        out.append((below_row[f"b{j}"], _RunLengthValues(sorted(by_slot.get(j, [])))))
     return out
 
 
+class _RunLengthValues:
+    """Sorted values stored as (value, count) runs, indexable by rank."""
+
+    def __init__(self, runs: list):
+        self.runs = runs
+        self.ends = []
+        total = 0
+        for _v, k in runs:
+            total += k
+            self.ends.append(total)
+
+    def __len__(self) -> int:
+        return self.ends[-1] if self.ends else 0
+
+    def __getitem__(self, rank: int) -> float:
+        import bisect
+
+        return self.runs[bisect.bisect_right(self.ends, rank)][0]
+
+
 def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> dict:
     """``{column: {p: value}}`` for an ungrouped table."""
     flat = exact_quantiles(df, columns, probs, accuracy=accuracy)
