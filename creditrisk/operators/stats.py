@@ -12,10 +12,10 @@ task. Here an exact quantile takes two distributed passes instead:
 1. ``percentile_approx`` (a mergeable sketch with rank error ``1 / accuracy``) gives, for
    each wanted probability p, two bracketing values: the approximate quantiles at
    ``p - d`` and ``p + d``. The exact answer lies between them.
-2. One aggregate counts the values below the lower bracket, and a partially aggregated
-   ``groupBy`` reduces the values inside the bracket (about ``2 d n`` rows) to distinct
-   (value, count) pairs. The value at rank ``floor((n-1) p)`` and its neighbour are read
-   from those pairs and interpolated linearly.
+2. One partially aggregated ``groupBy`` counts, per column, the values in each gap between
+   brackets and each distinct value inside a bracket (about ``2 d n`` rows). The value at
+   rank ``floor((n-1) p)`` and its neighbour are read from those counts and interpolated
+   linearly.
 
 If a bracket turns out too narrow (checked from the counts), it is widened and pass 2 is
 repeated for those columns only. The driver only ever holds the bracketed values.
@@ -130,44 +130,81 @@ def _widen(base: DataFrame, group_col: str | None, items: list, width: float, ac
     return out
 
 
+def _merge(intervals: list) -> list:
+    out: list = []
+    for lo, hi in sorted(intervals):
+        if out and lo <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], hi)
+        else:
+            out.append([lo, hi])
+    return out
+
+
 def _bracket_pass(base: DataFrame, group_col: str | None, pending: list) -> list:
-    """For each pending quantile: the count of values below its lower bracket, and the values
-    inside the bracket expanded from (value, count) pairs.
+    """For each pending quantile: the number of values below its lower bracket, and the
+    values inside the bracket as (value, count) runs.
 
-    Values inside a bracket are reduced to distinct (value, count) pairs with a partially
-    aggregated ``groupBy``, so a value repeated by a third of the rows stays one pair.
-    Identical brackets (same group, column and bounds) share the work.
+    One grouped job for all columns: each row contributes, per column, either its exact value
+    (when it falls inside one of the column's merged brackets) or the index of the gap between
+    brackets it falls in. A partially aggregated ``groupBy`` reduces that to counts per
+    distinct value or gap, so a value repeated by a third of the rows stays one pair.
     """
-    below_aggs, inside_items, slots = [], [], {}
+    inf = math.inf
+    per: dict = {}
     for g, c, _p, _lo, _hi, _frac, lower, upper, _n in pending:
-        key = (g, c, lower, upper)
-        if key in slots:
-            continue
-        j = slots[key] = len(slots)
+        per.setdefault((g, c), []).append((-inf if lower is None else lower, inf if upper is None else upper))
+    merged = {key: _merge(ivs) for key, ivs in per.items()}
+    pair_id = {key: i for i, key in enumerate(merged)}
+    exprs = []
+    for c in dict.fromkeys(k[1] for k in merged):
         v = _col(c)
-        in_group = F.lit(True) if group_col is None else (F.col(group_col) == F.lit(g)) if g is not None else F.col(group_col).isNull()
-        below = F.lit(False) if lower is None else (v < F.lit(lower))
-        inside = v.isNotNull()
-        if lower is not None:
-            inside = inside & (v >= F.lit(lower))
-        if upper is not None:
-            inside = inside & (v <= F.lit(upper))
-        below_aggs.append(F.count_if(in_group & below).alias(f"b{j}"))
-        inside_items.append(F.when(in_group & inside, F.struct(F.lit(j).alias("slot"), v.alias("v"))))
-    below_row = base.agg(*below_aggs).collect()[0]
-    pairs = (
-        base.select(F.explode(F.array_compact(F.array(*inside_items))).alias("it"))
-        .groupBy(F.col("it.slot").alias("slot"), F.col("it.v").alias("v"))
+        expr = None
+        for (g, cc), ivs in merged.items():
+            if cc != c:
+                continue
+            inside = F.lit(False)
+            gap = F.lit(0)
+            for lo, hi in ivs:
+                cond = F.lit(True)
+                if lo != -inf:
+                    cond = cond & (v >= F.lit(lo))
+                if hi != inf:
+                    cond = cond & (v <= F.lit(hi))
+                    gap = gap + (v > F.lit(hi)).cast("int")
+                inside = inside | cond
+            item = F.struct(
+                F.lit(pair_id[(g, cc)]).alias("pair"),
+                inside.alias("exact"),
+                F.when(inside, v).otherwise(gap.cast("double")).alias("key"),
+            )
+            if group_col is None:
+                expr = item
+            else:
+                in_group = (F.col(group_col) == F.lit(g)) if g is not None else F.col(group_col).isNull()
+                expr = F.when(in_group, item) if expr is None else F.when(in_group, item).otherwise(expr)
+        exprs.append(F.when(v.isNotNull(), expr))
+    rows = (
+        base.select(F.explode(F.array_compact(F.array(*exprs))).alias("it"))
+        .groupBy(F.col("it.pair").alias("pair"), F.col("it.exact").alias("exact"), F.col("it.key").alias("key"))
         .agg(F.count(F.lit(1)).alias("k"))
         .collect()
     )
-    by_slot: dict = {}
-    for r in pairs:
-        by_slot.setdefault(r["slot"], []).append((r["v"], r["k"]))
+    gaps: dict = {}
+    exact: dict = {}
+    for r in rows:
+        target = exact if r["exact"] else gaps
+        target.setdefault(r["pair"], []).append((r["key"], r["k"]))
     out = []
     for g, c, _p, _lo, _hi, _frac, lower, upper, _n in pending:
-        j = slots[(g, c, lower, upper)]
-        out.append((below_row[f"b{j}"], _RunLengthValues(sorted(by_slot.get(j, [])))))
+        pid = pair_id[(g, c)]
+        ivs = merged[(g, c)]
+        lo_v = -inf if lower is None else lower
+        hi_v = inf if upper is None else upper
+        m = next(i for i, (a, b) in enumerate(ivs) if a <= lo_v <= b)
+        values = sorted(exact.get(pid, []))
+        below = sum(k for gi, k in gaps.get(pid, []) if gi <= m) + sum(k for x, k in values if x < lo_v)
+        runs = [(x, k) for x, k in values if lo_v <= x <= hi_v]
+        out.append((below, _RunLengthValues(runs)))
     return out
 
 
