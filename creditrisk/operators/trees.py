@@ -47,24 +47,29 @@ class TreeEnsemble:
         self._leaves = None
 
     # ----- scoring -------------------------------------------------------------------
-    def _node_expr(self, tree: dict, node_id: int, value_of: Callable[[str], Column]) -> Column:
+    def _node_sql(self, tree: dict, node_id: int, column_of: Callable[[str], str]) -> str:
         n = tree[node_id]
         if n["feature"] is None:
-            return F.lit(float(n["value"]))
-        x = value_of(n["feature"])
-        go_left = F.coalesce(x <= F.lit(float(n["threshold"])), F.lit(bool(n["missing_left"])))
-        left = self._node_expr(tree, int(n["left_child"]), value_of)
-        right = self._node_expr(tree, int(n["right_child"]), value_of)
-        return F.when(go_left, left).otherwise(right)
+            return f"{float(n['value'])!r}D"
+        go_left = f"coalesce({column_of(n['feature'])} <= {float(n['threshold'])!r}D, {'true' if n['missing_left'] else 'false'})"
+        left = self._node_sql(tree, int(n["left_child"]), column_of)
+        right = self._node_sql(tree, int(n["right_child"]), column_of)
+        return f"CASE WHEN {go_left} THEN {left} ELSE {right} END"
 
-    def margin(self, value_of: Callable[[str], Column] | None = None) -> Column:
-        """Sum over trees of the leaf value each row reaches."""
-        value_of = value_of or (lambda f: F.col(f"`{f}`"))
-        total = None
-        for tid in sorted(self.trees):
-            e = self._node_expr(self.trees[tid], 0, value_of)
-            total = e if total is None else total + e
-        return total if total is not None else F.lit(0.0)
+    def margin_sql(self, column_of: Callable[[str], str] | None = None) -> str:
+        """SQL text of the margin: the sum over trees of nested CASE WHEN expressions."""
+        column_of = column_of or (lambda f: f"`{f}`")
+        parts = [f"({self._node_sql(self.trees[tid], 0, column_of)})" for tid in sorted(self.trees)]
+        return " + ".join(parts) if parts else "0.0D"
+
+    def margin(self, column_of: Callable[[str], str] | None = None) -> Column:
+        """Sum over trees of the leaf value each row reaches, as one JVM expression.
+
+        ``column_of`` maps a feature name to the SQL column reference holding it. The
+        expression is built as SQL text and parsed once, which keeps plan construction fast
+        for ensembles with many nodes.
+        """
+        return F.expr(self.margin_sql(column_of))
 
     def margin_numpy(self, x: np.ndarray) -> np.ndarray:
         """Margins of a (rows, features) matrix with NaN for null (used in tests)."""

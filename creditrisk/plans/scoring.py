@@ -91,9 +91,12 @@ def score_frame(apps_df: DataFrame, bundle, threshold: float = DEFAULT_APPROVAL_
     """
     ensemble = TreeEnsemble(bundle.trees, bundle.features)
     exprs = apps.feature_columns(apps_df, bundle, from_applications=True)
-    margin = ensemble.margin(lambda f: exprs[f])
-    pd = sigmoid(margin)
-    scored = apps_df.select("application_id", F.col("loan_amnt").cast("double").alias("_amount"), pd.alias("pd"))
+    # Features first, as columns: tree nodes then refer to a column instead of repeating
+    # each feature's expression at every split on it.
+    features = apps_df.select("application_id", F.col("loan_amnt").cast("double").alias("_amount"), *[exprs[f].alias(f"_f{i}") for i, f in enumerate(bundle.features)])
+    index = {f: i for i, f in enumerate(bundle.features)}
+    pd = sigmoid(ensemble.margin(lambda f: f"_f{index[f]}"))
+    scored = features.select("application_id", "_amount", pd.alias("pd"))
     return scored.select(
         "application_id",
         "pd",
@@ -193,7 +196,9 @@ def loan_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     df = loan_book(spark, table_dir)
     ensemble = TreeEnsemble(bundle.trees, bundle.features)
     exprs = apps.feature_columns(df, bundle, from_applications=False)
-    return df.select("loan_id", default_flag("loan_status").alias("is_default"), sigmoid(ensemble.margin(lambda f: exprs[f])).alias("pd"))
+    index = {f: i for i, f in enumerate(bundle.features)}
+    features = df.select("loan_id", default_flag("loan_status").alias("is_default"), *[exprs[f].alias(f"_f{i}") for i, f in enumerate(bundle.features)])
+    return features.select("loan_id", "is_default", sigmoid(ensemble.margin(lambda f: f"_f{index[f]}")).alias("pd"))
 
 
 def predict_default_probability(spark: SparkSession, table_dir: str) -> DataFrame:
