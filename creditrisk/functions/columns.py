@@ -6,7 +6,7 @@ generation and needs no Python worker.
 
 from __future__ import annotations
 
-import itertools
+import json
 import re
 
 from pyspark.sql import Column
@@ -107,8 +107,14 @@ def installment_to_income_ratio(installment: Column | str = "installment", annua
     return F.try_divide(a.cast("double"), b.cast("double") / F.lit(12.0) + F.lit(RATIO_EPSILON))
 
 
+def string_map_literal(mapping: dict) -> Column:
+    """A map<string, double> literal passed as one JSON text; Catalyst folds it into a map
+    constant, so a dictionary of thousands of entries costs one call to build."""
+    return F.from_json(F.lit(json.dumps({str(k): float(v) for k, v in mapping.items()})), "map<string,double>")
+
+
 def _map_literal(mapping: dict) -> Column:
-    return F.create_map(*itertools.chain.from_iterable((F.lit(k), F.lit(v)) for k, v in mapping.items()))
+    return string_map_literal(mapping)
 
 
 def grade_codes() -> dict[str, float]:

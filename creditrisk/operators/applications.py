@@ -7,7 +7,6 @@ bundle state inlined as literals, so scoring needs no shuffle.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +19,7 @@ from creditrisk.functions.columns import (
     grade_code,
     income_to_loan_ratio,
     installment_to_income_ratio,
+    string_map_literal,
     sub_grade_code,
 )
 from creditrisk.operators.cleaning import clip
@@ -67,7 +67,7 @@ def _c(name: str) -> Column:
 
 
 def _map(mapping: dict) -> Column:
-    return F.create_map(*itertools.chain.from_iterable((F.lit(k), F.lit(float(v))) for k, v in mapping.items()))
+    return string_map_literal(mapping)
 
 
 def frequency_code(value: Column, feature: str, bundle: Bundle) -> Column:

@@ -8,14 +8,13 @@ new rows unchanged.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditrisk.functions.columns import emp_length_code, grade_code, sub_grade_code
+from creditrisk.functions.columns import emp_length_code, grade_code, string_map_literal, sub_grade_code
 from creditrisk.operators import stats
 
 # Dictionaries up to this many entries per column are inlined as map literals; larger ones
@@ -117,8 +116,7 @@ def apply_dictionary(df: DataFrame, table: DataFrame, columns: Sequence[str], de
         if name in small:
             mapping = literal_maps.get(name, {})
             if mapping:
-                m = F.create_map(*itertools.chain.from_iterable((F.lit(k), F.lit(float(v))) for k, v in mapping.items()))
-                code = F.try_element_at(m, _c(name))
+                code = F.try_element_at(string_map_literal(mapping), _c(name))
             else:
                 code = F.lit(None).cast("double")
         elif name in large:
