@@ -14,7 +14,7 @@ HEAD_COLUMNS = ("loan_id", "grade", "int_rate", "term")
 
 def ingest(spark: SparkSession, table_dir: str, loans_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Parse every extract file, write typed loans and quarantined records as Parquet tables."""
-    loans, quarantine = extracts.parse(extracts.extract_lines(spark, table_dir))
+    loans, quarantine = extracts.parse(extracts.extract_lines(spark, table_dir), numbered=False)
     write_parquet(loans.drop("record_no", "first_line"), loans_path)
     write_parquet(quarantine, quarantine_path)
     return spark.read.parquet(loans_path), spark.read.parquet(quarantine_path)

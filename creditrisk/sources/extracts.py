@@ -72,18 +72,19 @@ def _running_sum_per_file(lines: DataFrame, value: str, out: str) -> DataFrame:
     )
 
 
-def records(lines: DataFrame) -> DataFrame:
+def records(lines: DataFrame, numbered: bool = True) -> DataFrame:
     """(file_name, record_no, first_line, text): records in file order, record_no from 1.
 
-    Header records (starting at line 1) get record_no 0; blank records are left out.
+    Header records (starting at line 1) get record_no 0; blank records are left out. Without
+    ``numbered`` the data-record count is skipped and record_no is only an increasing key.
     """
     quotes = lines.select("file_name", "line_no", "line", (F.length("line") - F.length(F.regexp_replace("line", '"', ""))).alias("_q"))
     parity = _running_sum_per_file(quotes, "_q", "_before")
     starts = parity.withColumn("_start", (F.col("_before") % 2 == 0).cast("long"))
-    numbered = _running_sum_per_file(starts, "_start", "_rec")
+    by_record = _running_sum_per_file(starts, "_start", "_rec")
     # A record's lines are few; grouping them is a small shuffle keyed by (file, record).
     grouped = (
-        numbered.withColumn("_rec", F.col("_rec") + F.col("_start"))
+        by_record.withColumn("_rec", F.col("_rec") + F.col("_start"))
         .groupBy("file_name", "_rec")
         .agg(F.min("line_no").alias("first_line"), F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
         .withColumn("text", F.array_join(F.transform("_parts", lambda p: p["line"]), "\n"))
@@ -91,6 +92,8 @@ def records(lines: DataFrame) -> DataFrame:
     )
     body = grouped.where((F.col("first_line") > 1) & (F.col("text") != ""))
     header = grouped.where(F.col("first_line") == 1).select("file_name", F.lit(0).cast("long").alias("record_no"), "first_line", "text")
+    if not numbered:
+        return header.unionByName(body.select("file_name", F.col("_rec").cast("long").alias("record_no"), "first_line", "text"))
     # Data records are numbered with the same bucketed running count.
     counted = _running_sum_per_file(body.withColumn("line_no", F.col("_rec")).withColumn("_one", F.lit(1)), "_one", "_before_n")
     body_out = counted.select("file_name", (F.col("_before_n") + 1).alias("record_no"), "first_line", "text")
@@ -113,13 +116,13 @@ def _typed(raw: Column, data_type: str) -> tuple[Column, Column]:
     return typed, value.isNotNull() & typed.isNull()
 
 
-def parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse(lines: DataFrame, numbered: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed loans and quarantined records from extract lines.
 
     A record with a field count other than the schema's, or a number that does not parse,
     goes to quarantine with its file, first line number and reason.
     """
-    recs = records(lines).where(F.col("record_no") > 0)
+    recs = records(lines, numbered).where(F.col("record_no") > 0)
     n_fields = len(EXTRACT_SCHEMA)
     struct_schema = ", ".join(f"`{name}` string" for name, _t in EXTRACT_SCHEMA)
     parsed = recs.withColumn("_n", field_count(F.col("text"))).withColumn("_f", F.from_csv(F.col("text"), struct_schema, CSV_OPTIONS))
