@@ -1,7 +1,7 @@
 """Profiling jobs over the loan book: each takes a session and the folder holding the tables.
 
 The ``*_SQL`` constants state the same results in plain SQL over the raw tables (DuckDB
-dialect) and serve as reference answers in the tests.
+dialect) and serve as expected answers in the tests.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Jobs compared with the reference SQL stated beside them, evaluated by DuckDB."""
+"""Jobs compared with the expected-result SQL stated beside them, evaluated by DuckDB."""
 
 import os
 
@@ -40,7 +40,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, data_root, job, sql, folder):
+def test_job_matches_expected_sql(spark, data_root, job, sql, folder):
     table_dir = os.path.join(data_root, folder)
     if not os.path.exists(table_dir):
         pytest.skip(f"no {folder} tables")
