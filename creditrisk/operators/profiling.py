@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from creditrisk.functions.columns import default_flag
 from creditrisk.operators import stats
-from creditrisk.operators.ranking import segment_rows
+from creditrisk.operators.ranking import running_totals_by_value, segment_rows
 from creditrisk.sources.tables import NUMERIC_TYPES, numeric_columns, string_columns, type_name
 
 
@@ -127,13 +127,31 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per non-null value with share and percentage, ranked by count then value."""
     counts = df.where(_c(column).isNotNull()).groupBy(_c(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy(F.lit(1)))
-    # One row per distinct value of a category; the rank window runs over that small table.
+    # The total is a one-row aggregate, broadcast to every value.
+    total = counts.agg(F.sum("n").alias("_total"))
+    ranked = rank_by_count(counts, "n", "value", "rank")
     return (
-        counts.withColumn("share", F.col("n") / total)
+        ranked.crossJoin(F.broadcast(total))
+        .withColumn("share", F.col("n") / F.col("_total"))
         .withColumn("pct", F.col("share") * 100.0)
-        .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("value"))).cast("int"))
-        .select("value", "n", "share", "pct", "rank")
+        .select("value", "n", "share", "pct", F.col("rank").cast("int"))
+    )
+
+
+def rank_by_count(counts: DataFrame, count_col: str, value_col: str, rank_col: str) -> DataFrame:
+    """Rank rows (one per distinct value) by count descending, ties by value ascending, from 1.
+
+    A row's rank is one plus the number of values with a larger count (a running total over
+    the table of distinct counts, which has at most about sqrt(2 x rows) entries) plus its
+    position among the values sharing its count (a window partitioned by the count).
+    """
+    per_count = counts.groupBy(F.col(count_col).alias("_n")).agg(F.count(F.lit(1)).alias("_k")).withColumn("_neg", -F.col("_n"))
+    above = running_totals_by_value(per_count, "_neg", ["_k"]).select("_n", F.col("_k_below").alias("_above"))
+    within = Window.partitionBy(count_col).orderBy(F.asc(value_col))
+    return (
+        counts.join(above, counts[count_col] == above["_n"], "inner")
+        .withColumn(rank_col, F.col("_above") + F.row_number().over(within))
+        .drop("_n", "_above")
     )
 
 

@@ -182,3 +182,20 @@ def test_kernel_density_integrates_to_one(spark):
     assert len(rows) == 200
     assert float(np.sum((ys[1:] + ys[:-1]) / 2 * np.diff(xs))) == pytest.approx(1.0, abs=0.01)
     assert math.isclose(xs[0], min(r["x"] for r in rows))
+
+
+def test_value_counts_rank_matches_a_sort(spark):
+    rng = np.random.default_rng(3)
+    # Many values share a count (ties broken by value), one value is hot, and nulls are left out.
+    words = [f"w{int(i):03d}" for i in rng.integers(0, 400, size=3_000)] + ["hot"] * 2_000 + [None] * 50
+    df = spark.createDataFrame([(w,) for w in words], "s string").repartition(5)
+    got = {r["value"]: (r["n"], r["rank"], r["share"]) for r in profiling.value_counts(df, "s").collect()}
+    counts = {}
+    for w in words:
+        if w is not None:
+            counts[w] = counts.get(w, 0) + 1
+    order = sorted(counts, key=lambda w: (-counts[w], w))
+    total = sum(counts.values())
+    assert set(got) == set(counts)
+    for rank, w in enumerate(order, start=1):
+        assert got[w] == (counts[w], rank, pytest.approx(counts[w] / total))
