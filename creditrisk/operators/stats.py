@@ -7,18 +7,20 @@ where it becomes literals in the next projection.
 Exact quantiles
 ---------------
 Spark's ``percentile`` keeps every distinct value of a column in one buffer of the final
-task. Here an exact quantile takes two distributed passes instead:
+task. Here an exact quantile takes three distributed passes instead:
 
 1. ``percentile_approx`` (a mergeable sketch with rank error ``1 / accuracy``) gives, for
    each wanted probability p, two bracketing values: the approximate quantiles at
    ``p - d`` and ``p + d``. The exact answer lies between them.
-2. One partially aggregated ``groupBy`` counts, per column, the values in each gap between
-   brackets and each distinct value inside a bracket (about ``2 d n`` rows). The value at
-   rank ``floor((n-1) p)`` and its neighbour are read from those counts and interpolated
-   linearly.
-
-If a bracket turns out too narrow (checked from the counts), it is widened and pass 2 is
-repeated for those columns only. The driver only ever holds the bracketed values.
+2. One pass counts, per quantile, the values below its bracket, inside it (about
+   ``2 d n`` rows) and equal to its bounds; each task counts its rows with numpy.
+3. The values strictly inside a bracket (and only those) are reduced per task to (value,
+   count) pairs, which a ``groupBy`` adds up; the value at rank ``floor((n-1) p)`` and its
+   neighbour are read from them and interpolated linearly.
+
+If a bracket misses its rank (checked from the counts) it is widened; if it holds more than
+``MAX_BRACKET_ROWS`` rows, as on a very large table, a sketch over the bracket's rows only
+narrows it first. The driver thus holds at most ``MAX_BRACKET_ROWS`` pairs per quantile.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 20000
 # Per-group quantiles inline one literal bracket per group, so the number of groups is bounded.
 MAX_GROUPS_INLINE = 1000
+# Largest bracket whose values are fetched; larger ones are narrowed by another sketch.
+MAX_BRACKET_ROWS = 200_000
 
 
 def _col(name: str) -> Column:
@@ -89,28 +93,214 @@ def exact_quantiles(
                     upper = None if p + width >= 1.0 else approx[min(1.0, max(0.0, p + width))]
                 pending.append((g, c, p, lo_rank, hi_rank, h - lo_rank, lower, upper, n))
 
-    for _attempt in range(4):
+    stuck: set = set()
+    for _attempt in range(8):
         if not pending:
             break
-        retry = []
-        found = _bracket_pass(base, group_col, pending)
-        for item, (below, values) in zip(pending, found):
+        counted = _bracket_counts(base, group_col, pending)
+        fetch, missed, narrow = [], [], []
+        for item, (below, inside, at_lower, at_upper) in zip(pending, counted):
             g, c, p, lo_rank, hi_rank, frac, lower, upper, n = item
-            lo_idx, hi_idx = lo_rank - below, hi_rank - below
-            if 0 <= lo_idx and hi_idx < len(values):
-                result[(g, c, p)] = _interpolate(values[lo_idx], values[hi_idx], frac)
+            r_lo, r_hi = lo_rank - below, hi_rank - below
+            if r_lo < 0 or r_hi >= inside:
+                missed.append(item)
+                continue
+            if lower is not None and lower == upper:
+                result[(g, c, p)] = lower
+                continue
+            ends = _EndValues(lower, at_lower, upper, at_upper, inside)
+            if ends.covers(r_lo) and ends.covers(r_hi):
+                result[(g, c, p)] = _interpolate(ends.value(r_lo), ends.value(r_hi), frac)
+            elif ends.middle <= MAX_BRACKET_ROWS or (g, c, p) in stuck:
+                fetch.append((item, below, ends))
             else:
-                retry.append(item)
-        if retry:
+                narrow.append((item, below, inside))
+        if fetch:
+            middles = _bracket_values(base, group_col, [it for it, _, _ in fetch])
+            for (item, below, ends), middle in zip(fetch, middles):
+                g, c, p, lo_rank, hi_rank, frac = item[:6]
+                values = ends.with_middle(middle)
+                result[(g, c, p)] = _interpolate(values[lo_rank - below], values[hi_rank - below], frac)
+        retry = []
+        if missed:
             # A bracket missed: widen it with a fresh sketch pass over the columns concerned.
             width *= 16.0
-            retry = _widen(base, group_col, retry, width, accuracy)
+            retry += _widen(base, group_col, missed, width, accuracy)
+        if narrow:
+            narrowed = _narrow(base, group_col, narrow, accuracy)
+            for (old, _b, _i), new in zip(narrow, narrowed):
+                if old[6:8] == new[6:8]:
+                    # No progress (a hot value fills the bracket): its distinct values are few.
+                    stuck.add(old[:3])
+            retry += narrowed
         pending = retry
     if pending:
         raise RuntimeError("exact quantile bracket did not converge")
     return result
 
 
+def _in_group(group_col: str | None, g) -> Column:
+    if group_col is None:
+        return F.lit(True)
+    return (F.col(group_col) == F.lit(g)) if g is not None else F.col(group_col).isNull()
+
+
+def _inside(item: tuple, group_col: str | None, open_ends: bool = False) -> Column:
+    """Rows of the item's group whose value lies within its bracket, bounds included unless
+    ``open_ends``."""
+    g, c, _p, _lo, _hi, _frac, lower, upper, _n = item
+    v = _col(c)
+    cond = _in_group(group_col, g) & v.isNotNull()
+    if lower is not None:
+        cond = cond & ((v > F.lit(lower)) if open_ends else (v >= F.lit(lower)))
+    if upper is not None:
+        cond = cond & ((v < F.lit(upper)) if open_ends else (v <= F.lit(upper)))
+    return cond
+
+
+def _bracket_counts(base: DataFrame, group_col: str | None, pending: list) -> list:
+    """For every pending quantile: the values below its bracket, inside it, and equal to each
+    of its two bounds.
+
+    Each task counts its rows with vectorised comparisons (a few hundred counts over one
+    batch at a time) and emits one small row per quantile; a ``groupBy`` adds the partial
+    counts up. A very wide aggregate of ``count_if`` expressions would do the same work row
+    by row.
+    """
+    specs = []
+    for item in pending:
+        g, c, _p, _lo, _hi, _frac, lower, upper, _n = item
+        specs.append((g, c, -math.inf if lower is None else float(lower), math.inf if upper is None else float(upper)))
+    columns = list(dict.fromkeys(c for _g, c, _l, _u in specs))
+    col_index = {c: i for i, c in enumerate(columns)}
+    plan = [(g, col_index[c], lo, hi) for g, c, lo, hi in specs]
+    grouped = group_col is not None
+
+    def count(batches):
+        import numpy as np
+        import pandas as pd
+
+        totals = np.zeros((len(plan), 4), dtype="int64")
+        for pdf in batches:
+            values = pdf.iloc[:, 1 if grouped else 0 :].to_numpy(dtype="float64", na_value=np.nan)
+            group = pdf.iloc[:, 0] if grouped else None
+            masks = {}
+            for j, (g, ci, lo, hi) in enumerate(plan):
+                v = values[:, ci]
+                if grouped:
+                    if g not in masks:
+                        masks[g] = (group.isna() if g is None else (group == g)).to_numpy(dtype=bool, na_value=False)
+                    v = v[masks[g]]
+                totals[j, 0] += np.count_nonzero(v < lo)
+                totals[j, 1] += np.count_nonzero((v >= lo) & (v <= hi))
+                totals[j, 2] += np.count_nonzero(v == lo)
+                totals[j, 3] += np.count_nonzero(v == hi)
+        yield pd.DataFrame(
+            {"item": np.arange(len(plan), dtype="int32"), "below": totals[:, 0], "inside": totals[:, 1], "at_lower": totals[:, 2], "at_upper": totals[:, 3]}
+        )
+
+    selected = base.select(*([group_col] if grouped else []), *[_col(c) for c in columns])
+    rows = (
+        selected.mapInPandas(count, "item int, below long, inside long, at_lower long, at_upper long")
+        .groupBy("item")
+        .agg(*[F.sum(x).alias(x) for x in ("below", "inside", "at_lower", "at_upper")])
+        .collect()
+    )
+    found = {r["item"]: (r["below"], r["inside"], r["at_lower"], r["at_upper"]) for r in rows}
+    return [found.get(j, (0, 0, 0, 0)) for j in range(len(pending))]
+
+
+class _EndValues:
+    """A bracket's rows seen as: copies of the lower bound, a middle, copies of the upper bound.
+
+    Ranks (counted from the bracket's first row) that fall on a bound need no fetch; a hot
+    value sitting on a bound (a column that is mostly zero) is then never read row by row.
+    """
+
+    def __init__(self, lower, at_lower: int, upper, at_upper: int, inside: int):
+        self.lower, self.at_lower, self.upper, self.at_upper = lower, at_lower, upper, at_upper
+        self.inside = inside
+        self.middle = inside - at_lower - at_upper
+
+    def covers(self, rank: int) -> bool:
+        return rank < self.at_lower or rank >= self.inside - self.at_upper
+
+    def value(self, rank: int) -> float:
+        return self.lower if rank < self.at_lower else self.upper
+
+    def with_middle(self, middle: "_RunLengthValues") -> "_RunLengthValues":
+        runs = ([(self.lower, self.at_lower)] if self.at_lower else []) + middle.runs + ([(self.upper, self.at_upper)] if self.at_upper else [])
+        return _RunLengthValues(runs)
+
+
+def _bracket_values(base: DataFrame, group_col: str | None, items: list) -> list:
+    """The values strictly inside each bracket as sorted (value, count) runs.
+
+    Each task reduces the values inside the brackets to (value, count) pairs with numpy, and a
+    ``groupBy`` adds them up, so a value repeated by a third of the rows stays one pair and the
+    driver receives at most ``MAX_BRACKET_ROWS`` pairs per bracket.
+    """
+    columns = list(dict.fromkeys(item[1] for item in items))
+    col_index = {c: i for i, c in enumerate(columns)}
+    plan = []
+    for g, c, _p, _lo, _hi, _frac, lower, upper, _n in items:
+        plan.append((g, col_index[c], -math.inf if lower is None else float(lower), math.inf if upper is None else float(upper)))
+    grouped = group_col is not None
+
+    def pairs(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            values = pdf.iloc[:, 1 if grouped else 0 :].to_numpy(dtype="float64", na_value=np.nan)
+            group = pdf.iloc[:, 0] if grouped else None
+            parts = []
+            for j, (g, ci, lo, hi) in enumerate(plan):
+                v = values[:, ci]
+                if grouped:
+                    v = v[(group.isna() if g is None else (group == g)).to_numpy(dtype=bool, na_value=False)]
+                v = v[(v > lo) & (v < hi)]
+                if v.size:
+                    keys, counts = np.unique(v, return_counts=True)
+                    parts.append(pd.DataFrame({"item": np.full(keys.size, j, dtype="int32"), "key": keys, "k": counts.astype("int64")}))
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    selected = base.select(*([group_col] if grouped else []), *[_col(c) for c in columns])
+    rows = selected.mapInPandas(pairs, "item int, key double, k long").groupBy("item", "key").agg(F.sum("k").alias("k")).collect()
+    runs: dict = {}
+    for r in rows:
+        runs.setdefault(r["item"], []).append((r["key"], r["k"]))
+    return [_RunLengthValues(sorted(runs.get(j, []))) for j in range(len(items))]
+
+
+def _narrow(base: DataFrame, group_col: str | None, items: list, accuracy: int) -> list:
+    """Shrink brackets that hold too many rows with a sketch of the values inside them.
+
+    The wanted ranks, taken relative to the bracket, are bracketed again by a sketch over the
+    bracket's rows only, so each pass shrinks the bracket by about ``accuracy / 4``.
+    """
+    width = 2.0 / accuracy
+    aggs = []
+    for j, (item, below, inside) in enumerate(items):
+        _g, c, _p, lo_rank, hi_rank, _frac, _lower, _upper, _n = item
+        p_lo = (lo_rank - below) / max(inside - 1, 1)
+        p_hi = (hi_rank - below) / max(inside - 1, 1)
+        probs = [max(0.0, p_lo - width), min(1.0, p_hi + width)]
+        aggs.append(F.percentile_approx(F.when(_inside(item, group_col), _col(c)), probs, accuracy).alias(f"a{j}"))
+    row = base.agg(*aggs).collect()[0]
+    out = []
+    for j, (item, below, inside) in enumerate(items):
+        g, c, p, lo_rank, hi_rank, frac, lower, upper, n = item
+        lo_v, hi_v = row[f"a{j}"]
+        p_lo = (lo_rank - below) / max(inside - 1, 1)
+        p_hi = (hi_rank - below) / max(inside - 1, 1)
+        new_lower = lower if p_lo - width <= 0.0 else lo_v
+        new_upper = upper if p_hi + width >= 1.0 else hi_v
+        out.append((g, c, p, lo_rank, hi_rank, frac, new_lower, new_upper, n))
+    return out
+
+
 def _widen(base: DataFrame, group_col: str | None, items: list, width: float, accuracy: int) -> list:
     cols = sorted({it[1] for it in items})
     qs = sorted({min(1.0, max(0.0, it[2] + s * width)) for it in items for s in (-1.0, 1.0)})
@@ -130,84 +320,6 @@ def _widen(base: DataFrame, group_col: str | None, items: list, width: float, ac
     return out
 
 
-def _merge(intervals: list) -> list:
-    out: list = []
-    for lo, hi in sorted(intervals):
-        if out and lo <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], hi)
-        else:
-            out.append([lo, hi])
-    return out
-
-
-def _bracket_pass(base: DataFrame, group_col: str | None, pending: list) -> list:
-    """For each pending quantile: the number of values below its lower bracket, and the
-    values inside the bracket as (value, count) runs.
-
-    One grouped job for all columns: each row contributes, per column, either its exact value
-    (when it falls inside one of the column's merged brackets) or the index of the gap between
-    brackets it falls in. A partially aggregated ``groupBy`` reduces that to counts per
-    distinct value or gap, so a value repeated by a third of the rows stays one pair.
-    """
-    inf = math.inf
-    per: dict = {}
-    for g, c, _p, _lo, _hi, _frac, lower, upper, _n in pending:
-        per.setdefault((g, c), []).append((-inf if lower is None else lower, inf if upper is None else upper))
-    merged = {key: _merge(ivs) for key, ivs in per.items()}
-    pair_id = {key: i for i, key in enumerate(merged)}
-    exprs = []
-    for c in dict.fromkeys(k[1] for k in merged):
-        v = _col(c)
-        expr = None
-        for (g, cc), ivs in merged.items():
-            if cc != c:
-                continue
-            inside = F.lit(False)
-            gap = F.lit(0)
-            for lo, hi in ivs:
-                cond = F.lit(True)
-                if lo != -inf:
-                    cond = cond & (v >= F.lit(lo))
-                if hi != inf:
-                    cond = cond & (v <= F.lit(hi))
-                    gap = gap + (v > F.lit(hi)).cast("int")
-                inside = inside | cond
-            item = F.struct(
-                F.lit(pair_id[(g, cc)]).alias("pair"),
-                inside.alias("exact"),
-                F.when(inside, v).otherwise(gap.cast("double")).alias("key"),
-            )
-            if group_col is None:
-                expr = item
-            else:
-                in_group = (F.col(group_col) == F.lit(g)) if g is not None else F.col(group_col).isNull()
-                expr = F.when(in_group, item) if expr is None else F.when(in_group, item).otherwise(expr)
-        exprs.append(F.when(v.isNotNull(), expr))
-    rows = (
-        base.select(F.explode(F.array_compact(F.array(*exprs))).alias("it"))
-        .groupBy(F.col("it.pair").alias("pair"), F.col("it.exact").alias("exact"), F.col("it.key").alias("key"))
-        .agg(F.count(F.lit(1)).alias("k"))
-        .collect()
-    )
-    gaps: dict = {}
-    exact: dict = {}
-    for r in rows:
-        target = exact if r["exact"] else gaps
-        target.setdefault(r["pair"], []).append((r["key"], r["k"]))
-    out = []
-    for g, c, _p, _lo, _hi, _frac, lower, upper, _n in pending:
-        pid = pair_id[(g, c)]
-        ivs = merged[(g, c)]
-        lo_v = -inf if lower is None else lower
-        hi_v = inf if upper is None else upper
-        m = next(i for i, (a, b) in enumerate(ivs) if a <= lo_v <= b)
-        values = sorted(exact.get(pid, []))
-        below = sum(k for gi, k in gaps.get(pid, []) if gi <= m) + sum(k for x, k in values if x < lo_v)
-        runs = [(x, k) for x, k in values if lo_v <= x <= hi_v]
-        out.append((below, _RunLengthValues(runs)))
-    return out
-
-
 class _RunLengthValues:
     """Sorted values stored as (value, count) runs, indexable by rank."""
 

@@ -199,3 +199,21 @@ def test_value_counts_rank_matches_a_sort(spark):
     assert set(got) == set(counts)
     for rank, w in enumerate(order, start=1):
         assert got[w] == (counts[w], rank, pytest.approx(counts[w] / total))
+
+
+def test_exact_quantiles_narrow_large_brackets(spark, monkeypatch):
+    # A tiny fetch limit forces the narrowing pass, including a bracket filled by one hot value.
+    monkeypatch.setattr(stats, "MAX_BRACKET_ROWS", 50)
+    rng = np.random.default_rng(11)
+    values = np.concatenate([np.full(15_000, 2.0), rng.integers(0, 5_000, size=25_000) / 7.0])
+    rows = [(float(v), "a" if i % 3 else "b") for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "x double, g string").repartition(6)
+    probs = [0.0, 0.01, 0.3, 0.5, 0.77, 1.0]
+    got = stats.column_quantiles(df, ["x"], probs, accuracy=500)["x"]
+    for p in probs:
+        assert got[p] == pytest.approx(float(np.quantile(values, p)), abs=1e-12)
+    grouped = stats.exact_quantiles(df, ["x"], [0.25, 0.9], group_col="g", accuracy=500)
+    for g in ("a", "b"):
+        part = np.array([v for v, gg in rows if gg == g])
+        for p in (0.25, 0.9):
+            assert grouped[(g, "x", p)] == pytest.approx(float(np.quantile(part, p)), abs=1e-12)
