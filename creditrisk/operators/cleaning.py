@@ -20,6 +20,9 @@ from creditrisk.operators import stats
 # Dictionaries up to this many entries per column are inlined as map literals; larger ones
 # are joined (adaptive execution then splits a skewed hot value).
 MAP_LITERAL_LIMIT = 2_000
+# Larger dictionaries up to this many entries per column (tens of MB) are broadcast; beyond
+# it the lookup is a shuffle join, whose skewed partitions adaptive execution splits.
+BROADCAST_DICTIONARY_LIMIT = 1_000_000
 UNKNOWN = "Unknown"
 
 
@@ -49,8 +52,16 @@ def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict:
     """Most frequent non-null value per column (ties: smallest in binary order); 'Unknown' if none."""
     if not columns:
         return {}
-    modes = {r["column"]: r["mode"] for r in stats.category_modes(stats.category_counts(df, columns)).collect()}
-    return {c: modes.get(c, UNKNOWN) for c in columns}
+    return modes_from_counts(stats.category_counts(df, columns), columns)[0]
+
+
+def modes_from_counts(counts: DataFrame, columns: Sequence[str]) -> tuple[dict, dict]:
+    """Modes (``UNKNOWN`` for a column with no value) and their row counts from a
+    (column, value, n) table."""
+    found = {r["column"]: (r["mode"], r["mode_n"]) for r in stats.category_modes(counts).collect()}
+    modes = {c: found[c][0] if c in found else UNKNOWN for c in columns}
+    mode_n = {c: found[c][1] if c in found else 0 for c in columns}
+    return modes, mode_n
 
 
 def fit_clip_limits(df: DataFrame, columns: Sequence[str], lower: float = 0.01, upper: float = 0.99) -> dict:
@@ -89,6 +100,27 @@ def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.join(F.broadcast(totals), "column").withColumn("code", F.col("n") / F.col("_total")).drop("_total")
 
 
+def imputed_frequency_table(counts: DataFrame, columns: Sequence[str], modes: dict, nulls: dict, n_rows: int) -> DataFrame:
+    """(column, value, n, code) of the columns after mode imputation, from the counts before it.
+
+    Imputation turns every null into the mode, so the mode gains the column's null count and
+    every share is over all rows; a column with no value at all becomes ``UNKNOWN`` for every
+    row. This saves a second counting pass over the imputed table.
+    """
+    columns = list(columns)
+    spark = counts.sparkSession
+    null_of = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(int(nulls[c])))])
+    mode_of = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(modes[c]))])
+    table = counts.where(F.col("column").isin(*columns)).withColumn(
+        "n", F.col("n") + F.when(F.col("value") == F.element_at(mode_of, F.col("column")), F.element_at(null_of, F.col("column"))).otherwise(F.lit(0))
+    )
+    present = {r["column"] for r in table.select("column").distinct().collect()}
+    empty = [(c, UNKNOWN, int(n_rows)) for c in columns if c not in present and n_rows]
+    if empty:
+        table = table.unionByName(spark.createDataFrame(empty, "column string, value string, n bigint"))
+    return table.withColumn("code", F.col("n") / F.lit(float(n_rows)))
+
+
 def _dictionary_sizes(table: DataFrame) -> dict:
     return {r["column"]: r["k"] for r in table.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()}
 
@@ -97,7 +129,8 @@ def apply_dictionary(df: DataFrame, table: DataFrame, columns: Sequence[str], de
     """Replace each listed column by the ``code`` its value has in ``table`` (column, value, code).
 
     Values missing from the dictionary (and nulls) take ``default[column]``, else NULL. Small
-    dictionaries become map literals; large ones are left-joined per column.
+    dictionaries become map literals; larger ones are left-joined per column, broadcast up to
+    ``BROADCAST_DICTIONARY_LIMIT`` entries.
     """
     default = default or {}
     sizes = _dictionary_sizes(table)
@@ -110,6 +143,9 @@ def apply_dictionary(df: DataFrame, table: DataFrame, columns: Sequence[str], de
     out = df
     for c in large:
         lookup = table.where(F.col("column") == F.lit(c)).select(F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__code_{c}"))
+        if sizes[c] <= BROADCAST_DICTIONARY_LIMIT:
+            # Entry count checked above: every task holds the dictionary, the loans stay put.
+            lookup = F.broadcast(lookup)
         out = out.join(lookup, _c(c) == F.col(f"__v_{c}"), "left").drop(f"__v_{c}")
     cols = []
     for name in df.columns:

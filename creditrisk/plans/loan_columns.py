@@ -16,7 +16,7 @@ from creditrisk.functions.columns import (
     installment_to_income_ratio as installment_ratio_expr,
 )
 from creditrisk.operators import cleaning
-from creditrisk.sources.sinks import choose_storage_types, write_parquet
+from creditrisk.sources.sinks import choose_storage_types, materialise, write_parquet
 from creditrisk.sources.tables import loan_book, numeric_columns, string_columns
 from creditrisk.session import output_path
 
@@ -141,7 +141,8 @@ def frequency_encode(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every text column except the status replaced by its value's share of non-null rows."""
     df = loan_book(spark, table_dir)
     cols = string_columns(df, exclude=("loan_status",))
-    table = cleaning.frequency_table(df, cols)
+    # Written once: the size check, the literal maps and the joins all read it.
+    table = materialise(cleaning.frequency_table(df, cols), "frequency_table")
     encoded = cleaning.apply_dictionary(df, table, cols)
     return encoded.select("loan_id", *FREQUENCY_ENCODE_CHECKED, *[c for c in encoded.columns if c not in ("loan_id", *FREQUENCY_ENCODE_CHECKED)])
 

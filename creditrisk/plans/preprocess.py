@@ -28,9 +28,9 @@ from creditrisk.functions.columns import (
     income_to_loan_ratio,
     installment_to_income_ratio,
 )
-from creditrisk.operators import cleaning, profiling, sampling
+from creditrisk.operators import cleaning, profiling, sampling, stats
 from creditrisk.session import output_path
-from creditrisk.sources.sinks import write_parquet
+from creditrisk.sources.sinks import materialise, write_parquet
 from creditrisk.sources.tables import loan_book, numeric_columns, string_columns
 
 LABEL = "is_default"
@@ -86,14 +86,20 @@ def fit(df: DataFrame, preset: str = "ordinal") -> PreprocessState:
     state = PreprocessState(preset=preset)
     stage = derive(df, preset)
     stage = stage.drop(*[c for c in LEAKAGE_COLUMNS if c in stage.columns])
-    sparse = [c for c in profiling.sparse_columns(stage, 0.5) if c not in (KEY, LABEL)]
+    n_rows, nulls = stats.null_counts(stage)
+    sparse = [c for c in stage.columns if n_rows and nulls[c] / n_rows > 0.5 and c not in (KEY, LABEL)]
     state.dropped = [c for c in LEAKAGE_COLUMNS if c in df.columns] + sparse
     stage = stage.drop(*sparse)
 
     nums = numeric_columns(stage, exclude=(KEY,))
     strs = string_columns(stage)
     state.medians = cleaning.fit_medians(stage, nums)
-    state.modes = cleaning.fit_modes(stage, strs)
+    # One counting pass over the text columns gives the modes and, with the null counts,
+    # the shares after imputation.
+    counts = materialise(stats.category_counts(stage, strs), "category_counts") if strs else None
+    mode_n: dict = {}
+    if strs:
+        state.modes, mode_n = cleaning.modes_from_counts(counts, strs)
     stage = cleaning.apply_fill(cleaning.apply_fill(stage, state.medians, cast="double"), state.modes)
 
     clip_cols = [c for c in CLIP_COLUMNS if c in stage.columns]
@@ -110,13 +116,9 @@ def fit(df: DataFrame, preset: str = "ordinal") -> PreprocessState:
         freq_cols = list(strs)
     state.frequency_columns = freq_cols
     if freq_cols:
-        # Shares of the imputed columns; a value unseen at fit time takes the mode's share.
-        state.frequency_table = cleaning.frequency_table(stage, freq_cols).cache()
-        is_mode = F.lit(False)
-        for c in freq_cols:
-            is_mode = is_mode | ((F.col("column") == F.lit(c)) & (F.col("value") == F.lit(state.modes[c])))
-        mode_rows = state.frequency_table.where(is_mode)
-        state.frequency_default = {r["column"]: r["code"] for r in mode_rows.select("column", "code").collect()}
+        # A value unseen at fit time takes the mode's share.
+        state.frequency_table = materialise(cleaning.imputed_frequency_table(counts, freq_cols, state.modes, nulls, n_rows), "frequency_table")
+        state.frequency_default = {c: ((mode_n[c] + nulls[c]) / n_rows if mode_n[c] else 1.0) for c in freq_cols} if n_rows else {}
     encoded = _encode(stage, state)
 
     if preset in ("frequency", "research"):
@@ -219,8 +221,6 @@ CATEGORY_FEATURES = (
 
 def category_dictionary_frame(df: DataFrame, features) -> DataFrame:
     """(feature, category, n, freq, is_mode): counts with nulls added to the mode; freq over all rows."""
-    from creditrisk.operators import stats
-
     features = list(features)
     n_rows, nulls = stats.null_counts(df, features)
     counts = stats.category_counts(df, features)

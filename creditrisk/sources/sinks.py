@@ -23,6 +23,19 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return path
 
 
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table under the session's checkpoint folder and read it back.
+
+    Fitted dictionaries are read by several jobs (size checks, literal maps, joins); reading
+    the written table computes them once and cuts their lineage, and the shared folder
+    survives the loss of the executors that computed it.
+    """
+    from creditrisk.session import output_path
+
+    spark = df.sparkSession
+    return spark.read.parquet(write_parquet(df, output_path(spark, name)))
+
+
 def choose_storage_types(df: DataFrame) -> tuple[DataFrame, dict]:
     """Smallest type per numeric column from the whole table's range, in one aggregate job.
 
