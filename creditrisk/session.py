@@ -13,7 +13,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """Create (or reuse) a session tuned for the jobs in this library.
 
     Adaptive execution stays on so that joins against small lookup tables become broadcasts
-    at run time and skewed shuffle partitions (one hot category) are split.
+    at run time and skewed shuffle partitions (one hot category) are split. Generated methods
+    above HotSpot's 8,000-byte JIT limit would run interpreted (wide projections with many
+    dictionary lookups, tree ensembles compiled to one expression, aggregates over every
+    column); with the limit set, Spark runs those stages without whole-stage codegen instead.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -22,6 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
