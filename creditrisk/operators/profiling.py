@@ -111,8 +111,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     for i, c in enumerate(cols):
         v = _c(c).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    row = df.agg(*aggs).collect()[0]
-    q = stats.column_quantiles(df, cols, [0.25, 0.5, 0.75])
+    # The moments ride along in the quantiles' first pass: one scan fewer.
+    q, row = stats.quantiles_with_aggregates(df, cols, [0.25, 0.5, 0.75], aggs)
     rows = []
     for i, c in enumerate(cols):
         cnt = row[f"n{i}"]

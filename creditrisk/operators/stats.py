@@ -58,26 +58,42 @@ def exact_quantiles(
     Returns ``{(group, column, p): value}`` (group is None without ``group_col``); a column
     with no non-null value gives None. Nulls are ignored; every row counts, copies included.
     """
+    return _exact_quantiles(df, columns, probs, group_col, accuracy, ())[0]
+
+
+def quantiles_with_aggregates(df: DataFrame, columns: Sequence[str], probs: Sequence[float], aggregates: Sequence[Column], accuracy: int = DEFAULT_ACCURACY):
+    """``column_quantiles`` plus other aggregates over the same columns (as doubles), computed
+    in the quantiles' first pass instead of a scan of their own. Returns the quantiles and
+    the row of aggregate results."""
+    flat, row = _exact_quantiles(df, columns, probs, None, accuracy, aggregates)
+    out: dict = {c: {} for c in columns}
+    for (_g, c, p), v in flat.items():
+        out[c][p] = v
+    return out, row
+
+
+def _exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], group_col: str | None, accuracy: int, extra: Sequence[Column]):
     columns = list(columns)
     probs = [float(p) for p in probs]
     if not columns or not probs:
-        return {}
+        return {}, (df.agg(*extra).collect()[0] if extra else None)
     base = df.select(*([group_col] if group_col else []), *[_col(c).cast("double").alias(c) for c in columns])
     width = 2.0 / accuracy
     # Pass 1: counts and approximate brackets for every column at once.
     bracket_probs = sorted({min(1.0, max(0.0, p + s * width)) for p in probs for s in (-1.0, 1.0)})
-    aggs = []
+    aggs = list(extra)
     for i, c in enumerate(columns):
-        aggs.append(F.count(_col(c)).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(_col(c), bracket_probs, accuracy).alias(f"a{i}"))
+        aggs.append(F.count(_col(c)).alias(f"__n{i}"))
+        aggs.append(F.percentile_approx(_col(c), bracket_probs, accuracy).alias(f"__a{i}"))
     grouped = base.groupBy(group_col) if group_col else base.groupBy()
     result: dict = {}
     pending = []  # (group, column, p, lo_rank, hi_rank, frac, lower, upper, n)
-    for row in grouped.agg(*aggs).collect():
+    first_rows = grouped.agg(*aggs).collect()
+    for row in first_rows:
         g = row[group_col] if group_col else None
         for i, c in enumerate(columns):
-            n = row[f"n{i}"]
-            approx = dict(zip(bracket_probs, row[f"a{i}"] or []))
+            n = row[f"__n{i}"]
+            approx = dict(zip(bracket_probs, row[f"__a{i}"] or []))
             for p in probs:
                 if n == 0:
                     result[(g, c, p)] = None
@@ -136,7 +152,7 @@ def exact_quantiles(
         pending = retry
     if pending:
         raise RuntimeError("exact quantile bracket did not converge")
-    return result
+    return result, (first_rows[0] if first_rows and not group_col else None)
 
 
 def _in_group(group_col: str | None, g) -> Column:

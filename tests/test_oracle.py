@@ -50,18 +50,24 @@ def test_job_matches_expected_sql(spark, data_root, job, sql, folder):
     assert ok, why
 
 
-def test_describe_quartiles_match_duckdb(spark, sf_mid):
-    got = {r["column"]: r for r in prof.describe_numeric(spark, sf_mid).collect()}
-    con = duck_for(sf_mid)
-    for c in ("loan_amnt", "annual_inc", "dti", "revol_util", "num_sats"):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_describe_matches_duckdb(spark, data_root, folder):
+    table_dir = os.path.join(data_root, folder)
+    got = {r["column"]: r for r in prof.describe_numeric(spark, table_dir).collect()}
+    con = duck_for(table_dir)
+    assert len(got) > 20
+    for c, r in got.items():
+        x = f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
         want = con.execute(
-            f"SELECT quantile_cont(x, 0.25), quantile_cont(x, 0.5), quantile_cont(x, 0.75), stddev_samp(x) FROM "
-            f"(SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS x FROM loan_book) WHERE x IS NOT NULL"
+            f"SELECT count(x), avg(x), stddev_samp(x), min(x), quantile_cont(x, 0.25), quantile_cont(x, 0.5), "
+            f"quantile_cont(x, 0.75), max(x) FROM (SELECT {x} AS x FROM loan_book)"
         ).fetchone()
-        assert got[c]["q25"] == pytest.approx(want[0])
-        assert got[c]["median"] == pytest.approx(want[1])
-        assert got[c]["q75"] == pytest.approx(want[2])
-        assert got[c]["std"] == pytest.approx(want[3])
+        assert r["count"] == want[0], c
+        for key, w in zip(("mean", "std", "min", "q25", "median", "q75", "max"), want[1:]):
+            if w is None:
+                assert r[key] is None, (c, key)
+            else:
+                assert r[key] == pytest.approx(w, rel=1e-9, abs=1e-9), (c, key)
 
 
 def test_correlations_match_duckdb(spark, sf_small):
