@@ -234,6 +234,21 @@ def default_rate_by_grade(df: DataFrame, grade_col: str = "grade", label_col: st
     )
 
 
+def default_rate_by_year(df: DataFrame, date_col: str = "issue_d", label_col: str = "is_default", date_format: str = "MMM-yyyy") -> DataFrame:
+    """Loans, defaults and default rate per issue year, parsed from month-year text.
+
+    Dates that do not parse form one row with a NULL year, so the rows still add up to the
+    whole table. The grouping is partially aggregated: one row per year leaves each task.
+    """
+    year = F.year(F.try_to_timestamp(F.col(date_col), F.lit(date_format)))
+    return (
+        df.groupBy(year.alias("issue_year"))
+        .agg(F.count(F.lit(1)).alias("loans"), F.sum(F.col(label_col)).cast("long").alias("defaults"))
+        .withColumn("default_rate", F.col("defaults") / F.col("loans"))
+        .select(F.col("issue_year").cast("int"), "loans", "defaults", "default_rate")
+    )
+
+
 def default_rate_by_category(
     df: DataFrame, features: Sequence[str], label_col: str = "is_default", min_count: int = 1000, key_ordered: Sequence[str] = ("grade", "sub_grade")
 ) -> DataFrame:

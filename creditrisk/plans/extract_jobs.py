@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditrisk.plans.scoring import score_loans
 from creditrisk.session import output_path
 from creditrisk.sources import extracts
+from creditrisk.sources.bundle import load_bundle
 from creditrisk.sources.sinks import write_parquet
 
 HEAD_COLUMNS = ("loan_id", "grade", "int_rate", "term")
@@ -30,3 +32,13 @@ def csv_head_rows(spark: SparkSession, table_dir: str, n: int = 5) -> DataFrame:
     """The first n data records of each extract file (malformed ones counted, then skipped)."""
     loans, _quarantine = extracts.parse(extracts.extract_lines(spark, table_dir))
     return loans.where(F.col("record_no") <= n).select("file_name", F.col("record_no").cast("int").alias("record_no"), *HEAD_COLUMNS)
+
+
+def score_loan_extracts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Score the newly ingested extract loans with the stored bundle, so a new vintage can be
+    checked before it joins the book: pd, predicted class (pd above 0.5) and, where the
+    status is already known, the default label."""
+    loans, _quarantine = ingest(spark, table_dir, output_path(spark, "extract_loans"), output_path(spark, "extract_quarantine"))
+    scored = score_loans(loans, load_bundle(spark, table_dir), keep=("file_name", "loan_status"))
+    known = F.when(F.col("loan_status").isNotNull(), F.col("is_default"))
+    return scored.select("file_name", "loan_id", "pd", (F.col("pd") > 0.5).cast("int").alias("predicted"), known.alias("is_default"))

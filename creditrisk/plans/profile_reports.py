@@ -54,6 +54,19 @@ def grade_default_gap(spark: SparkSession, table_dir: str) -> DataFrame:
     return profiling.default_rate_by_grade(_labelled(spark, table_dir).select("grade", "is_default"))
 
 
+DEFAULT_RATE_BY_ISSUE_YEAR_SQL = f"""
+SELECT CAST(year(try_strptime(issue_d, '%b-%Y')) AS INTEGER) AS issue_year, count(*) AS loans,
+       CAST(sum(CASE WHEN loan_status IN {_DEFAULTS_IN} THEN 1 ELSE 0 END) AS BIGINT) AS defaults,
+       sum(CASE WHEN loan_status IN {_DEFAULTS_IN} THEN 1 ELSE 0 END) / count(*) AS default_rate
+FROM loan_book GROUP BY 1
+"""
+
+
+def default_rate_by_issue_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Default rate per issue year (vintage), which the grade view does not show."""
+    return profiling.default_rate_by_year(_labelled(spark, table_dir).select("issue_d", "is_default"))
+
+
 CLASS_BALANCE_SQL = f"""
 SELECT CASE WHEN loan_status IN {_DEFAULTS_IN} THEN 1 ELSE 0 END AS is_default, count(*) AS loans,
        count(*) / (SELECT count(*) FROM loan_book) AS share

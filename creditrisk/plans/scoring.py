@@ -190,15 +190,21 @@ def frequency_decode(spark: SparkSession, table_dir: str) -> DataFrame:
     return df.withColumn("grade_decoded", F.coalesce(F.try_element_at(mapping, F.col("grade_share")), F.lit("Unknown")))
 
 
-def loan_scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    """loan_id, is_default and pd for every loan_book row, scored with the stored bundle."""
-    bundle = load_bundle(spark, table_dir)
-    df = loan_book(spark, table_dir)
+def score_loans(df: DataFrame, bundle, key: str = "loan_id", keep: tuple = ()) -> DataFrame:
+    """key, kept columns, is_default and pd for loans in USD (loan_book layout), scored with
+    ``bundle``: one projection, no shuffle."""
     ensemble = TreeEnsemble(bundle.trees, bundle.features)
     exprs = apps.feature_columns(df, bundle, from_applications=False)
     index = {f: i for i, f in enumerate(bundle.features)}
-    features = df.select("loan_id", default_flag("loan_status").alias("is_default"), *[exprs[f].alias(f"_f{i}") for i, f in enumerate(bundle.features)])
-    return features.select("loan_id", "is_default", sigmoid(ensemble.margin(lambda f: f"_f{index[f]}")).alias("pd"))
+    features = df.select(
+        F.col(key).alias("loan_id"), *keep, default_flag("loan_status").alias("is_default"), *[exprs[f].alias(f"_f{i}") for i, f in enumerate(bundle.features)]
+    )
+    return features.select("loan_id", *keep, "is_default", sigmoid(ensemble.margin(lambda f: f"_f{index[f]}")).alias("pd"))
+
+
+def loan_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """loan_id, is_default and pd for every loan_book row, scored with the stored bundle."""
+    return score_loans(loan_book(spark, table_dir), load_bundle(spark, table_dir))
 
 
 def predict_default_probability(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ its size is checked, and its small parts are held on the driver and inlined as l
 from __future__ import annotations
 
 import json
+import math
 import os
 from dataclasses import dataclass, field
 
@@ -60,6 +61,33 @@ def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
     return rows
 
 
+def _missing(v) -> bool:
+    return v is None or (isinstance(v, float) and math.isnan(v))
+
+
+def _tree_problems(nodes: list) -> list:
+    """Structural faults that would make scoring wrong: leaves without a value, splits
+    without a threshold or a child, children that do not exist, trees without a root."""
+    ids = {(int(n["tree_id"]), int(n["node_id"])) for n in nodes}
+    problems = []
+    for n in nodes:
+        where = f"tree {n['tree_id']} node {n['node_id']}"
+        if n["feature"] is None:
+            if _missing(n["value"]):
+                problems.append(f"{where}: leaf without value")
+            continue
+        if _missing(n["threshold"]) or _missing(n["left_child"]) or _missing(n["right_child"]):
+            problems.append(f"{where}: incomplete split")
+            continue
+        for side in ("left_child", "right_child"):
+            if (int(n["tree_id"]), int(n[side])) not in ids:
+                problems.append(f"{where}: {side} missing")
+    for tree in sorted({t for t, _ in ids}):
+        if (tree, 0) not in ids:
+            problems.append(f"tree {tree}: no root")
+    return sorted(set(problems))
+
+
 def bundle_frames(spark: SparkSession, bundle_dir: str) -> dict:
     """The four bundle tables as DataFrames; fails when one is missing."""
     frames = {}
@@ -85,6 +113,9 @@ def load_bundle(spark: SparkSession, bundle_dir: str) -> Bundle:
     for name, rows in (("bundle_features", feats), ("bundle_categories", cats), ("bundle_trees", nodes)):
         if not rows:
             raise BundleError(f"bundle part {name} is empty")
+    problems = _tree_problems([r.asDict() for r in nodes])
+    if problems:
+        raise BundleError("bundle_trees is malformed: " + "; ".join(problems[:5]) + (f" (and {len(problems) - 5} more)" if len(problems) > 5 else ""))
     feats = sorted(feats, key=lambda r: r["position"])
     manifest = {}
     manifest_path = os.path.join(bundle_dir, "manifest.json")

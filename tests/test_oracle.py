@@ -14,6 +14,7 @@ from creditrisk.plans import scoring as score
 CASES = [
     (prof.grade_default_gap, prof.GRADE_DEFAULT_GAP_SQL),
     (prof.class_balance, prof.CLASS_BALANCE_SQL),
+    (prof.default_rate_by_issue_year, prof.DEFAULT_RATE_BY_ISSUE_YEAR_SQL),
     (prof.value_counts, prof.VALUE_COUNTS_SQL),
     (prof.top_values, prof.TOP_VALUES_SQL),
     (prof.histogram, prof.HISTOGRAM_SQL),

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from creditrisk.plans.scoring import score_frame
@@ -76,3 +78,33 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf_small):
     streamed = sorted((r["application_id"], round(r["pd"], 12)) for r in spark.read.parquet(out).collect())
     batch = sorted((r["application_id"], round(r["pd"], 12)) for r in score_frame(apps, bundle).collect())
     assert streamed == batch
+
+
+def test_malformed_trees_refuse_to_score(spark, data_root):
+    from creditrisk.plans.extract_jobs import score_loan_extracts
+    from creditrisk.sources.bundle import BundleError
+
+    # The odd tables carry a bundle with leaves lacking values and splits lacking children.
+    with pytest.raises(BundleError, match="bundle_trees is malformed"):
+        score_loan_extracts(spark, os.path.join(data_root, "odd"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_extract_loans_scored_once_each(spark, data_root, folder):
+    from creditrisk.plans.extract_jobs import score_loan_extracts
+    from creditrisk.plans.scoring import score_loans
+
+    table_dir = os.path.join(data_root, folder)
+    scored = score_loan_extracts(spark, table_dir)
+    loans, _quarantine = extracts.parse(extracts.extract_lines(spark, table_dir), numbered=False)
+    got = scored.select("file_name", "loan_id", "pd", "is_default").collect()
+    assert len(got) == loans.count()
+    assert all(0.0 < r["pd"] < 1.0 for r in got)
+    status = {(r["file_name"], r["loan_id"]): r["loan_status"] for r in loans.select("file_name", "loan_id", "loan_status").collect()}
+    for r in got:
+        assert (r["is_default"] is None) == (status[(r["file_name"], r["loan_id"])] is None)
+    # The same loans scored through the loan-book path give the same probabilities.
+    direct = score_loans(loans, load_bundle(spark, table_dir), keep=("file_name",))
+    want = {(r["file_name"], r["loan_id"]): r["pd"] for r in direct.collect()}
+    for r in got:
+        assert r["pd"] == pytest.approx(want[(r["file_name"], r["loan_id"])], rel=1e-12)
