@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from creditrisk.functions.columns import readable_label
 from creditrisk.session import ship_package
+from creditrisk.sources.bundle import check_trees
 
 
 class TreeEnsemble:
@@ -39,6 +40,9 @@ class TreeEnsemble:
     """
 
     def __init__(self, nodes: Sequence[dict], features: Sequence[str]):
+        # A malformed tree (a leaf without value, a split without a child) fails here, before
+        # any row is scored with it.
+        check_trees(list(nodes))
         self.features = list(features)
         self.index = {f: i for i, f in enumerate(self.features)}
         self.trees: dict[int, dict[int, dict]] = {}

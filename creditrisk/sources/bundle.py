@@ -65,7 +65,15 @@ def _missing(v) -> bool:
     return v is None or (isinstance(v, float) and math.isnan(v))
 
 
-def _tree_problems(nodes: list) -> list:
+def check_trees(nodes: list) -> None:
+    """Raise ``BundleError`` when the tree nodes cannot be scored as they are."""
+    problems = tree_problems(nodes)
+    if problems:
+        more = f" (and {len(problems) - 5} more)" if len(problems) > 5 else ""
+        raise BundleError("bundle_trees is malformed: " + "; ".join(problems[:5]) + more)
+
+
+def tree_problems(nodes: list) -> list:
     """Structural faults that would make scoring wrong: leaves without a value, splits
     without a threshold or a child, children that do not exist, trees without a root."""
     ids = {(int(n["tree_id"]), int(n["node_id"])) for n in nodes}
@@ -113,9 +121,6 @@ def load_bundle(spark: SparkSession, bundle_dir: str) -> Bundle:
     for name, rows in (("bundle_features", feats), ("bundle_categories", cats), ("bundle_trees", nodes)):
         if not rows:
             raise BundleError(f"bundle part {name} is empty")
-    problems = _tree_problems([r.asDict() for r in nodes])
-    if problems:
-        raise BundleError("bundle_trees is malformed: " + "; ".join(problems[:5]) + (f" (and {len(problems) - 5} more)" if len(problems) > 5 else ""))
     feats = sorted(feats, key=lambda r: r["position"])
     manifest = {}
     manifest_path = os.path.join(bundle_dir, "manifest.json")
