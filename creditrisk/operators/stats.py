@@ -89,6 +89,8 @@ def _exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     result: dict = {}
     pending = []  # (group, column, p, lo_rank, hi_rank, frac, lower, upper, n)
     first_rows = grouped.agg(*aggs).collect()
+    if group_col and len(first_rows) > MAX_GROUPS_INLINE:
+        raise ValueError(f"{len(first_rows)} groups of {group_col}: per-group exact quantiles take at most {MAX_GROUPS_INLINE}")
     for row in first_rows:
         g = row[group_col] if group_col else None
         for i, c in enumerate(columns):
