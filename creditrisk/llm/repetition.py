@@ -20,7 +20,7 @@ MIN_WORDS = 20
 WINDOW = 8
 MAX_REPEATED_WORDS_PCT = 30
 #: Largest share of word characters that repeated n-grams of so many words may cover.
-MAX_NGRAM_COVERAGE = {5: 0.30, 10: 0.25, 20: 0.20}
+MAX_NGRAM_COVERAGE = {5: 0.35, 10: 0.32, 20: 0.30}
 #: Largest share of word characters in lines that stood before in the text.
 MAX_LINE_COVERAGE = 0.30
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
