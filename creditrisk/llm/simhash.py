@@ -84,14 +84,16 @@ def _segment_keys(fp: Column, max_bits: int, segments: int) -> Column:
     """
     radius, rest = divmod(max_bits, segments)
     edges = [64 * i // segments for i in range(segments + 1)]
-    keys = []
-    for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False)):
-        ball = radius if i <= rest else radius - 1
-        flips = [sum(1 << b for b in bits) for n in range(ball + 1) for bits in combinations(range(high - low), n)] if ball >= 0 else []
-        value = F.shiftrightunsigned(fp, low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        at = F.filter(F.transform(F.array(*map(F.lit, flips)).cast("array<long>"), lambda f, v=value: v.bitwiseXOR(f)), lambda k, v=value: k <= v)
-        keys.append(F.transform(at, lambda k, i=i: k * segments + i))
-    return F.flatten(F.array(*keys))
+
+    def keys(segment: int) -> Column:
+        low, width = edges[segment], edges[segment + 1] - edges[segment]
+        ball = radius if segment <= rest else radius - 1
+        flips = [sum(1 << b for b in bits) for n in range(ball + 1) for bits in combinations(range(width), n)]
+        value = F.shiftrightunsigned(fp, low).bitwiseAND(F.lit((1 << width) - 1))
+        near = F.transform(F.array(*map(F.lit, flips)).cast("array<long>"), lambda flip: value.bitwiseXOR(flip))
+        return F.transform(F.filter(near, lambda k: k <= value), lambda k: k * segments + segment)
+
+    return F.flatten(F.array(*map(keys, range(segments))))
 
 
 def _forest(fps: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:

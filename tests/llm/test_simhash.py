@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from creditrisk.llm.simhash import fingerprint, group_near_duplicates, keep_one_of_each, near_duplicate_components
+from creditrisk.llm.simhash import _segment_keys, fingerprint, group_near_duplicates, keep_one_of_each, near_duplicate_components
 
 
 def plain_fingerprint(text):
@@ -53,6 +53,13 @@ def test_components_match_brute_force(spark, bits, segments, block):
     assert got == dict(enumerate(components(fps, bits)))
 
 
+def test_unlike_fingerprints_rarely_share_a_key(spark):
+    rng = random.Random(5)
+    fps = spark.createDataFrame([(rng.getrandbits(63),) for _ in range(500)], "fp long")
+    keys = [k for r in fps.select(_segment_keys(fps.fp, 4, 3).alias("k")).collect() for k in r.k]
+    assert len(set(keys)) > 0.98 * len(keys) and len(keys) < 500 * 30
+
+
 TEXT = " ".join(f"word{i}" for i in range(400))
 DOCS = [(7, TEXT, 1), (3, TEXT.replace("word9 ", "other "), 2), (3, TEXT.replace("word9 ", "other "), 2), (9, None, 3), (8, "", 4), (None, "  ", 5), (None, "quite another text altogether", 6), (5, "one more text of its own", 7)]
 
