@@ -32,9 +32,9 @@ from creditrisk.sources.sinks import materialise
 CAPACITY = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
-GROUP_PIECES = 8192
+GROUP_PIECES = 16_384
 #: Steps of the search in one group before it settles for the best packing found.
-MAX_STEPS = 20_000
+MAX_STEPS = 5_000
 #: Fillings tried for one sequence.
 MAX_FILLINGS = 6
 #: How the vocabulary's byte-pair encoding splits text.
