@@ -93,6 +93,7 @@ def feature_columns(df: DataFrame, bundle: Bundle, from_applications: bool = Tru
     """
     present = set(df.columns)
     med = bundle.medians
+    encoded = {c[0] for c in bundle.categories}
     raw: dict[str, Column] = {}
 
     def source(name: str) -> Column:
@@ -109,7 +110,7 @@ def feature_columns(df: DataFrame, bundle: Bundle, from_applications: bool = Tru
     for f in bundle.features:
         if f in FIXED_ORDINALS or f in RATIO_FEATURES:
             continue
-        if f in bundle.category_freq() or f in {c[0] for c in bundle.categories}:
+        if f in encoded:
             continue
         raw[f] = source(f)
     if from_applications:

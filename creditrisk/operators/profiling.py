@@ -399,11 +399,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
     syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
     sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
-    shifts = F.array(*[F.lit(v) for v in shift])
-    # Scale of the raw values, to tell a constant column (zero spread up to rounding) apart.
-    raw_a = F.col("saa") + 2 * F.element_at(shifts, F.col("a") + 1) * F.col("sa") + n * F.pow(F.element_at(shifts, F.col("a") + 1), 2)
-    raw_b = F.col("sbb") + 2 * F.element_at(shifts, F.col("b") + 1) * F.col("sb") + n * F.pow(F.element_at(shifts, F.col("b") + 1), 2)
-    flat = (sxx <= F.lit(1e-12) * raw_a) | (syy <= F.lit(1e-12) * raw_b)
+    # Values were shifted close to zero, so what a constant column leaves is rounding of its sums.
+    flat = (sxx <= F.lit(1e-12) * F.col("saa")) | (syy <= F.lit(1e-12) * F.col("sbb"))
     corr = F.when((n < 2) | flat, F.lit(None).cast("double")).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
     return summed.select(
         F.element_at(names, F.col("a") + 1).alias("feature_a"),

@@ -82,7 +82,7 @@ def impute_median(spark: SparkSession, table_dir: str) -> DataFrame:
     df = loan_book(spark, table_dir)
     cols = numeric_columns(df, exclude=("loan_id",))
     fills = cleaning.fit_medians(df, cols)
-    return cleaning.apply_fill(df, fills, cast=None).select(
+    return cleaning.apply_fill(df, fills, cast="double").select(
         *[F.col(c).cast("double").alias(c) if c in cols else F.col(c) for c in df.columns]
     )
 

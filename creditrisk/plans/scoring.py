@@ -7,7 +7,7 @@ no shuffle, no Python worker. Explanations run TreeSHAP in ``mapInPandas``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditrisk.functions.columns import (
@@ -28,7 +28,7 @@ from creditrisk.session import output_path
 from creditrisk.sources.bundle import BundleError, integrity_violations, load_bundle
 from creditrisk.sources.sinks import write_parquet
 from creditrisk.sources.tables import applications as read_applications
-from creditrisk.sources.tables import loan_book
+from creditrisk.sources.tables import loan_book, read_table
 
 CONVERT_CURRENCY_SQL = """
 SELECT application_id, loan_amnt / 83.0 AS loan_amnt_usd, annual_inc / 83.0 AS annual_inc_usd,
@@ -227,16 +227,12 @@ def backtest_bundle(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, table_dir: str) -> DataFrame:
     """Features ranked by how many inner nodes split on them (top ten), with their share."""
-    bundle = load_bundle(spark, table_dir)
-    pos = bundle.position()
-    splits: dict[str, int] = {}
-    for n in bundle.trees:
-        if n["feature"] is not None:
-            splits[n["feature"]] = splits.get(n["feature"], 0) + 1
-    total = sum(splits.values())
-    ranked = sorted(splits.items(), key=lambda kv: (-kv[1], pos.get(kv[0], len(pos))))[:10]
-    rows = [(i + 1, f, k, k / total) for i, (f, k) in enumerate(ranked)]
-    return spark.createDataFrame(rows, "rank int, feature string, splits bigint, share double")
+    splits = read_table(spark, table_dir, "bundle_trees").where("feature IS NOT NULL").groupBy("feature").agg(F.count(F.lit(1)).alias("splits"))
+    named = splits.join(read_table(spark, table_dir, "bundle_features").select("feature", "position"), "feature", "left")
+    # One row per model feature, so a single window is small.
+    order = Window.orderBy(F.desc("splits"), F.asc_nulls_last("position"), "feature")
+    share = F.col("splits") / F.sum("splits").over(Window.partitionBy())
+    return named.select(F.row_number().over(order).alias("rank"), "feature", "splits", share.alias("share")).where("rank <= 10")
 
 
 def _application_features(spark: SparkSession, table_dir: str):

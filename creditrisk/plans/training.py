@@ -9,7 +9,6 @@ boosting, balanced class weights for the baselines.
 
 from __future__ import annotations
 
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from creditrisk.plans import preprocess
 from creditrisk.session import output_path
 from creditrisk.sources.bundle import save_bundle
 from creditrisk.sources.sinks import write_parquet
-from creditrisk.sources.tables import loan_book
+from creditrisk.sources.tables import loan_book, string_columns
 from creditrisk.functions.columns import sigmoid
 
 LABEL = "is_default"
@@ -191,7 +190,7 @@ def build_bundle(spark: SparkSession, table_dir: str, bundle_dir: str | None = N
     raw_train = preprocess.split_loans(loan_book(spark, table_dir)).where(F.col("split") == "train")
     medians = preprocess.feature_medians_frame(train_rows, features)
     clips = spark.createDataFrame([(c, lo, hi) for c, (lo, hi) in state.clip_limits.items()], "feature string, lower double, upper double")
-    dictionary = preprocess.category_dictionary_frame(raw_train, [c for c in preprocess.CATEGORY_FEATURES if c in raw_train.columns])
+    dictionary = preprocess.category_dictionary_frame(raw_train, [c for c in string_columns(raw_train) if c in features])
     node_schema = "tree_id int, node_id int, feature string, threshold double, left_child int, right_child int, missing_left boolean, value double, cover double"
     trees = spark.createDataFrame([tuple(n[k] for k in ("tree_id", "node_id", "feature", "threshold", "left_child", "right_child", "missing_left", "value", "cover")) for n in nodes], node_schema)
     target = bundle_dir or output_path(spark, "bundle")
@@ -204,7 +203,6 @@ def build_bundle(spark: SparkSession, table_dir: str, bundle_dir: str | None = N
         "split_sizes": sizes,
     }
     save_bundle(spark, target, medians, clips, dictionary, trees, manifest)
-    model.write().overwrite().save(f"{target}/spark_model")
     row = ("gbt", sizes.get("train", 0), sizes.get("validation", 0), sizes.get("test", 0), m["roc_auc"], m["average_precision"])
     out = spark.createDataFrame([row], "model string, n_train bigint, n_validation bigint, n_test bigint, roc_auc double, pr_auc double")
     return out, target
@@ -214,8 +212,3 @@ def train_and_bundle(spark: SparkSession, table_dir: str) -> DataFrame:
     """Train the boosted default model on the loan book and save a scoring bundle; one report row."""
     report, _path = build_bundle(spark, table_dir)
     return report
-
-
-def manifest_json(bundle_dir: str) -> dict:
-    with open(f"{bundle_dir}/manifest.json") as fh:
-        return json.load(fh)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -9,7 +10,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "creditrisk") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "creditrisk") -> SparkSession:
     """Create (or reuse) a session tuned for the jobs in this library.
 
     Adaptive execution stays on so that joins against small lookup tables become broadcasts
@@ -19,9 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     column); with the limit set, Spark runs those stages without whole-stage codegen instead.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -31,6 +30,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", os.environ.get("CREDITRISK_DRIVER_MEMORY", "16g"))
     )
+    if master:  # else as spark-submit has it
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -68,6 +71,16 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{root}/tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def resumable_path(spark: SparkSession, name: str, source: str) -> str:
+    """Where a job that continues between runs keeps its output: the same for the same source.
+
+    Below ``spark.checkpoint.dir`` itself, since Spark gives each session a folder of its own
+    there; a local session without that setting continues within the session only.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/resumable/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 _SHIPPED: set = set()
 
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import json
 import math
-import os
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditrisk.sources.sinks import write_parquet
-from creditrisk.sources.tables import read_table, table_path
+from creditrisk.sources.tables import read_table
 
 BUNDLE_TABLES = ("bundle_features", "bundle_clip_limits", "bundle_categories", "bundle_trees")
 # Upper bounds on what a bundle may hold before it is refused as not being model state.
@@ -100,10 +100,10 @@ def bundle_frames(spark: SparkSession, bundle_dir: str) -> dict:
     """The four bundle tables as DataFrames; fails when one is missing."""
     frames = {}
     for name in BUNDLE_TABLES:
-        path = table_path(bundle_dir, name)
-        if "://" not in path and not os.path.exists(path):
-            raise BundleError(f"bundle part {name} is missing under {bundle_dir}")
-        frames[name] = read_table(spark, bundle_dir, name)
+        try:
+            frames[name] = read_table(spark, bundle_dir, name)
+        except AnalysisException as error:
+            raise BundleError(f"bundle part {name} is missing under {bundle_dir}") from error
     return frames
 
 
@@ -122,11 +122,10 @@ def load_bundle(spark: SparkSession, bundle_dir: str) -> Bundle:
         if not rows:
             raise BundleError(f"bundle part {name} is empty")
     feats = sorted(feats, key=lambda r: r["position"])
-    manifest = {}
-    manifest_path = os.path.join(bundle_dir, "manifest.json")
-    if os.path.exists(manifest_path):
-        with open(manifest_path) as fh:
-            manifest = json.load(fh)
+    try:
+        manifest = json.loads(read_table(spark, bundle_dir, "manifest").first()["manifest"])
+    except AnalysisException:  # a bundle from elsewhere may have none
+        manifest = {}
     return Bundle(
         features=[r["feature"] for r in feats],
         medians={r["feature"]: r["median"] for r in feats},
@@ -147,16 +146,10 @@ def save_bundle(
     manifest: dict,
 ) -> str:
     """Write the four tables and the manifest under ``bundle_dir``."""
-    write_parquet(features.coalesce(1), f"{bundle_dir}/bundle_features")
-    write_parquet(clip_limits.coalesce(1), f"{bundle_dir}/bundle_clip_limits")
-    write_parquet(categories.coalesce(1), f"{bundle_dir}/bundle_categories")
-    write_parquet(trees.coalesce(1), f"{bundle_dir}/bundle_trees")
-    if "://" in bundle_dir:
-        spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string").coalesce(1).write.mode("overwrite").text(f"{bundle_dir}/manifest")
-    else:
-        os.makedirs(bundle_dir, exist_ok=True)
-        with open(os.path.join(bundle_dir, "manifest.json"), "w") as fh:
-            json.dump(manifest, fh, sort_keys=True, indent=2)
+    described = spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string")
+    tables = zip((*BUNDLE_TABLES, "manifest"), (features, clip_limits, categories, trees, described), strict=True)
+    for name, table in tables:
+        write_parquet(table, f"{bundle_dir}/{name}.parquet")
     return bundle_dir
 
 
@@ -166,11 +159,10 @@ def integrity_violations(spark: SparkSession, bundle_dir: str, freq_tolerance: f
     found = []
     frames = {}
     for name in BUNDLE_TABLES:
-        path = table_path(bundle_dir, name)
-        if "://" not in path and not os.path.exists(path):
-            found.append(spark.createDataFrame([(name, "missing_table", name)], schema))
-        else:
+        try:
             frames[name] = read_table(spark, bundle_dir, name)
+        except AnalysisException:
+            found.append(spark.createDataFrame([(name, "missing_table", name)], schema))
     for name, df in frames.items():
         found.append(df.limit(1).groupBy().count().where("count = 0").select(F.lit(name).alias("table_name"), F.lit("empty_table").alias("problem"), F.lit(name).alias("detail")))
 

@@ -51,8 +51,9 @@ EXTRACT_SCHEMA = (
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "null")
 LINE_BUCKET = 4096
 CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
-# A quoted field, with doubled quotes inside it.
-QUOTED_FIELD = '"(?:[^"]|"")*"'
+# Quoted text. A doubled quote inside a field ends one match and begins the next, and the
+# matcher keeps no state per character, so fields can be of any length.
+QUOTED_FIELD = '"[^"]*"'
 
 
 def _running_sum_per_file(lines: DataFrame, value: str, out: str) -> DataFrame:

@@ -7,6 +7,7 @@ return lazy DataFrames so that Catalyst prunes columns and pushes filters into t
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ def table_path(table_dir: str, name: str) -> str:
     """Location of table ``name``: ``<dir>/<name>.parquet`` when present, else ``<dir>/<name>``."""
     base = table_dir.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", base) or os.path.exists(candidate):
         return candidate
     return f"{base}/{name}"
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from creditrisk.operators import applications as apps
 from creditrisk.plans.scoring import score_frame
-from creditrisk.session import output_path
+from creditrisk.session import resumable_path
 from creditrisk.sources.bundle import load_bundle
 from creditrisk.sources.tables import nan_to_null, read_table, table_path
 
@@ -69,7 +69,7 @@ def score_applications_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """Score applications as a stream into an appended table; returns that table once caught up."""
     bundle = load_bundle(spark, table_dir)
     stream = application_stream(spark, table_path(table_dir, "applications"), _applications_schema(spark, table_dir))
-    out, ckpt = output_path(spark, "stream_scores"), output_path(spark, "stream_scores_checkpoint")
+    out, ckpt = resumable_path(spark, "stream_scores", table_dir), resumable_path(spark, "stream_scores_checkpoint", table_dir)
     query = start_scoring(stream, bundle, out, ckpt)
     query.awaitTermination()
     return spark.read.parquet(out)
@@ -79,7 +79,7 @@ def validate_applications_stream(spark: SparkSession, table_dir: str) -> DataFra
     """Validate applications as a stream, quarantining invalid ones; returns all verdicts."""
     bundle = load_bundle(spark, table_dir)
     stream = application_stream(spark, table_path(table_dir, "applications"), _applications_schema(spark, table_dir))
-    out, quarantine, valid = output_path(spark, "stream_verdicts"), output_path(spark, "stream_quarantine"), output_path(spark, "stream_valid")
-    query = start_validation(stream, bundle, out, quarantine, valid, output_path(spark, "stream_verdicts_checkpoint"))
+    out, quarantine, valid = resumable_path(spark, "stream_verdicts", table_dir), resumable_path(spark, "stream_quarantine", table_dir), resumable_path(spark, "stream_valid", table_dir)
+    query = start_validation(stream, bundle, out, quarantine, valid, resumable_path(spark, "stream_verdicts_checkpoint", table_dir))
     query.awaitTermination()
     return spark.read.parquet(out).select("application_id", "violations", "is_valid")

@@ -108,3 +108,13 @@ def test_extract_loans_scored_once_each(spark, data_root, folder):
     want = {(r["file_name"], r["loan_id"]): r["pd"] for r in direct.collect()}
     for r in got:
         assert r["pd"] == pytest.approx(want[(r["file_name"], r["loan_id"])], rel=1e-12)
+
+
+def test_long_quoted_fields(spark):
+    # A made-up note of about 80,000 characters with commas, doubled quotes and a line break.
+    note = 'said ""twice"", then ' * 4000 + '\nand ""more""'
+    text = "\n".join([HEADER, _record(1, desc=f'"{note}"'), _record(2)]).split("\n")
+    lines = spark.createDataFrame([("f.csv", i + 1, t) for i, t in enumerate(text)], "file_name string, line_no bigint, line string")
+    loans, quarantine = extracts.parse(lines)
+    assert {r["desc"] for r in loans.collect()} == {note.replace('""', '"'), "plain"}
+    assert quarantine.count() == 0
