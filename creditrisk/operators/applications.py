@@ -1,8 +1,8 @@
 """Turning loan applications (or loans) into the feature rows a stored bundle expects, and
 checking applications against the form rules.
 
-All of it is one projection over the input: medians, dictionaries and clip limits are
-bundle state inlined as literals, so scoring needs no shuffle.
+Medians and clip limits are inlined as literals. The category dictionary is joined, one text
+feature at a time, so it can be of any size; Spark broadcasts those parts that are small.
 """
 
 from __future__ import annotations
@@ -19,11 +19,10 @@ from creditrisk.functions.columns import (
     grade_code,
     income_to_loan_ratio,
     installment_to_income_ratio,
-    string_map_literal,
     sub_grade_code,
 )
 from creditrisk.operators.cleaning import clip
-from creditrisk.sources.bundle import Bundle
+from creditrisk.sources.bundle import Bundle, CategoryShares
 
 FIXED_ORDINALS = {"grade": grade_code, "sub_grade": sub_grade_code, "emp_length": emp_length_code}
 MONEY_COLUMNS = ("loan_amnt", "annual_inc", "installment", "revol_bal")
@@ -66,17 +65,37 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _map(mapping: dict) -> Column:
-    return string_map_literal(mapping)
+def _share(feature: str) -> str:
+    return f"_share_{feature}"
 
 
-def frequency_code(value: Column, feature: str, bundle: Bundle) -> Column:
-    """Stored share of exactly this category; the mode's share when null or unseen (0.0 without a mode)."""
-    freqs = bundle.category_freq().get(feature, {})
-    fallback = F.lit(float(bundle.mode_freq().get(feature, 0.0)))
-    if not freqs:
-        return fallback
-    return F.coalesce(F.try_element_at(_map(freqs), value), fallback)
+def with_shares(df: DataFrame, categories: CategoryShares, features: Sequence[str], key: str) -> DataFrame:
+    """Add ``_share_<feature>``: the stored share of exactly this category, null when null or unseen.
+
+    In a shuffled join all nulls would meet in one task, so each gets a join key made from the
+    row's ``key`` instead, which is never looked at.
+    """
+    for f in features:
+        if f not in df.columns or f not in categories.mode_share:
+            df = df.withColumn(_share(f), F.lit(None).cast("double"))
+            continue
+        known = categories.table.where(F.col("feature") == f).select(F.col("category").alias("_category"), F.col("freq").cast("double").alias("_freq"))
+        spread = F.coalesce(_c(f), F.xxhash64(_c(key)).cast("string"))
+        share = F.when(_c(f).isNotNull(), F.col("_freq"))
+        df = df.join(known, spread == F.col("_category"), "left").withColumn(_share(f), share).drop("_category", "_freq")
+    return df
+
+
+def frequency_code(feature: str, categories: CategoryShares) -> Column:
+    """The joined share; the mode's where the category is null or unseen (0.0 without a mode)."""
+    return F.coalesce(F.col(_share(feature)), F.lit(float(categories.mode_share.get(feature) or 0.0)))
+
+
+def decode_grades(loans: DataFrame, categories: CategoryShares, key: str = "loan_id") -> DataFrame:
+    """Add ``grade_share`` and ``grade_decoded``: the first grade with exactly that share, else Unknown."""
+    decoded = categories.table.where(F.col("feature") == "grade").groupBy(F.col("freq").cast("double").alias("grade_share")).agg(F.min("category").alias("_grade"))
+    shared = with_shares(loans, categories, ["grade"], key).withColumn("grade_share", frequency_code("grade", categories))
+    return shared.join(decoded, "grade_share", "left").withColumn("grade_decoded", F.coalesce("_grade", F.lit("Unknown"))).drop("_grade", _share("grade"))
 
 
 def installment_inr(df: DataFrame) -> Column:
@@ -84,8 +103,8 @@ def installment_inr(df: DataFrame) -> Column:
     return F.coalesce(_c("installment").cast("double"), amortised_installment(_c("loan_amnt").cast("double"), _c("int_rate").cast("double"), _c("term")))
 
 
-def feature_columns(df: DataFrame, bundle: Bundle, from_applications: bool = True) -> dict[str, Column]:
-    """Expressions for every bundle feature, keyed by name.
+def feature_columns(df: DataFrame, bundle: Bundle, key: str, from_applications: bool = True) -> tuple[DataFrame, dict[str, Column]]:
+    """``df`` with its category shares joined, and expressions over it for every bundle feature.
 
     Applications: money is INR and is divided by the rate, a missing installment is computed,
     and funded amounts equal the requested amount. Loans (``from_applications=False``): money
@@ -93,7 +112,7 @@ def feature_columns(df: DataFrame, bundle: Bundle, from_applications: bool = Tru
     """
     present = set(df.columns)
     med = bundle.medians
-    encoded = {c[0] for c in bundle.categories}
+    encoded = bundle.categories.mode_share
     raw: dict[str, Column] = {}
 
     def source(name: str) -> Column:
@@ -136,17 +155,18 @@ def feature_columns(df: DataFrame, bundle: Bundle, from_applications: bool = Tru
         elif f in filled:
             e = filled[f]
         else:
-            e = frequency_code(_c(f) if f in present else F.lit(None).cast("string"), f, bundle)
+            e = frequency_code(f, bundle.categories)
         if f in bundle.clip_limits:
             lo, hi = bundle.clip_limits[f]
             e = clip(e, lo, hi)
         exprs[f] = e.cast("double")
-    return exprs
+    looked_up = [f for f in bundle.features if f in encoded and f not in FIXED_ORDINALS]
+    return with_shares(df, bundle.categories, looked_up, key), exprs
 
 
 def assemble(df: DataFrame, bundle: Bundle, key: str, keep: Sequence[str] = (), from_applications: bool = True) -> DataFrame:
     """Wide feature rows: the key, any kept columns, then every bundle feature in model order."""
-    exprs = feature_columns(df, bundle, from_applications)
+    df, exprs = feature_columns(df, bundle, key, from_applications)
     return df.select(_c(key), *[_c(k) for k in keep], *[exprs[f].alias(f) for f in bundle.features])
 
 
@@ -156,20 +176,18 @@ def to_long(wide: DataFrame, bundle: Bundle, key: str) -> DataFrame:
     return wide.select(_c(key), F.explode(items).alias("x")).select(key, "x.position", "x.feature", "x.value")
 
 
-def violations(df: DataFrame, bundle: Bundle) -> Column:
-    """Array of rule codes an application breaks, in rule order (empty when valid)."""
+def with_violations(df: DataFrame, categories: CategoryShares, key: str = "application_id") -> DataFrame:
+    """Add ``violations``, the codes of the rules an application breaks in rule order, and ``is_valid``."""
     checks: list[Column] = []
     for f in FORM_REQUIRED:
         checks.append(F.when(_c(f).isNull(), F.lit(f"{f}:missing")))
     for f, lo, hi in FORM_RANGES:
         v = _c(f).cast("double")
         checks.append(F.when(v.isNotNull() & ((v < F.lit(float(lo))) | (v > F.lit(float(hi)))), F.lit(f"{f}:range")))
-    known = bundle.category_freq()
     for f in FORM_CATEGORICALS:
-        values = sorted(known.get(f, {}))
-        inside = _c(f).isin(*values) if values else F.lit(False)
-        checks.append(F.when(_c(f).isNotNull() & ~inside, F.lit(f"{f}:unknown")))
+        checks.append(F.when(_c(f).isNotNull() & F.col(_share(f)).isNull(), F.lit(f"{f}:unknown")))
     sub, grade = _c("sub_grade"), _c("grade")
     matches = (F.length(sub) == F.length(grade) + 1) & F.startswith(sub, grade) & F.substring(sub, -1, 1).isin("1", "2", "3", "4", "5")
     checks.append(F.when(sub.isNotNull() & ~F.coalesce(matches, F.lit(False)), F.lit("sub_grade:mismatch")))
-    return F.array_compact(F.array(*checks))
+    checked = with_shares(df, categories, FORM_CATEGORICALS, key).withColumn("violations", F.array_compact(F.array(*checks)))
+    return checked.drop(*map(_share, FORM_CATEGORICALS)).withColumn("is_valid", F.size("violations") == 0)

@@ -9,7 +9,6 @@ new rows unchanged.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -164,19 +163,3 @@ def apply_dictionary(df: DataFrame, table: DataFrame, columns: Sequence[str], de
             code = F.coalesce(code, F.lit(float(default[name])))
         cols.append(code.cast("double").alias(name))
     return out.select(*cols)
-
-
-@dataclass
-class CleaningState:
-    """Everything a fitted cleaning pipeline needs to transform new rows."""
-
-    dropped: list = field(default_factory=list)
-    medians: dict = field(default_factory=dict)
-    modes: dict = field(default_factory=dict)
-    clip_limits: dict = field(default_factory=dict)
-    ordinal: str = "fixed"
-    rank_table: DataFrame | None = None
-    frequency: DataFrame | None = None
-    frequency_columns: list = field(default_factory=list)
-    frequency_default: dict = field(default_factory=dict)
-    dropped_after: list = field(default_factory=list)

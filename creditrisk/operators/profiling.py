@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditrisk.functions.columns import default_flag
 from creditrisk.operators import stats
 from creditrisk.operators.ranking import running_totals_by_value, segment_rows
-from creditrisk.sources.tables import NUMERIC_TYPES, numeric_columns, string_columns, type_name
+from creditrisk.sources.tables import NUMERIC_TYPES, numeric_columns, type_name
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -497,14 +496,3 @@ def min_support_filter(df: DataFrame, column: str, min_count: int = 1000) -> Dat
     # Values with at least min_count rows number at most rows / min_count; the planner picks
     # a broadcast when that is small.
     return df.join(kept, on=column, how="inner")
-
-
-def label_column(df: DataFrame, label_col: str = "is_default", status_col: str = "loan_status") -> DataFrame:
-    """Add the four-status default label unless the table already has one."""
-    if label_col in df.columns:
-        return df
-    return df.withColumn(label_col, default_flag(status_col))
-
-
-def string_feature_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    return string_columns(df, tuple(exclude))

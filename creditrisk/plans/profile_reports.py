@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from creditrisk.functions.columns import default_flag, to_inr
 from creditrisk.operators import profiling
+from creditrisk.operators.applications import decode_grades
+from creditrisk.sources.bundle import load_categories
 from creditrisk.sources.tables import loan_book, numeric_columns
 
 _DEFAULTS_IN = "('Charged Off', 'Default', 'Does not meet the credit policy. Status:Charged Off', 'Late (31-120 days)')"
@@ -314,19 +316,10 @@ def portfolio_insights(spark: SparkSession, table_dir: str) -> DataFrame:
     and interest rate (y), labelled by default; ``income_histogram``: 30 bins of incomes in INR
     up to the display cap, with bin edges (x, y) and counts. Rates and counts use every loan.
     """
-    from creditrisk.operators.applications import frequency_code
-    from creditrisk.sources.bundle import load_bundle
-
-    bundle = load_bundle(spark, table_dir)
     df = _labelled(spark, table_dir)
-    decode: dict = {}
-    for cat, freq in sorted(bundle.category_freq().get("grade", {}).items()):
-        decode.setdefault(freq, cat)
-    share = frequency_code(F.col("grade"), "grade", bundle).cast("double")
-    mapping = F.create_map(*[x for freq, cat in decode.items() for x in (F.lit(float(freq)), F.lit(cat))]) if decode else None
-    decoded = F.coalesce(F.try_element_at(mapping, share), F.lit("Unknown")) if mapping is not None else F.lit("Unknown")
     rates = (
-        df.select(decoded.alias("label"), "is_default")
+        decode_grades(df.select("loan_id", "grade", "is_default"), load_categories(spark, table_dir))
+        .select(F.col("grade_decoded").alias("label"), "is_default")
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("n"), F.avg("is_default").alias("y"))
         .select(F.lit("grade_default_rate").alias("panel"), "label", F.lit(None).cast("double").alias("x"), "y", "n")

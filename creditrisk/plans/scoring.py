@@ -1,8 +1,9 @@
 """Scoring jobs: applications and loans scored and explained with a stored bundle.
 
-The bundle (feature order, medians, clip limits, category dictionary, trees) is loaded
-once per job and inlined into the projection, so scoring a table is a single narrow stage:
-no shuffle, no Python worker. Explanations run TreeSHAP in ``mapInPandas``.
+The model (feature order, medians, clip limits, trees) is loaded once per job and inlined into
+the projection; the category dictionary is joined. Scoring needs no Python worker, and no
+shuffle while the dictionary is small enough to broadcast. Explanations run TreeSHAP in
+``mapInPandas``.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from creditrisk.operators import applications as apps
 from creditrisk.operators.metrics import rank_metrics
 from creditrisk.operators.trees import TreeEnsemble, explain
 from creditrisk.session import output_path
-from creditrisk.sources.bundle import BundleError, integrity_violations, load_bundle
+from creditrisk.sources.bundle import BundleError, integrity_violations, load_bundle, load_categories
 from creditrisk.sources.sinks import write_parquet
 from creditrisk.sources.tables import applications as read_applications
 from creditrisk.sources.tables import loan_book, read_table
@@ -72,9 +73,8 @@ def monthly_installment(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def validate_applications(spark: SparkSession, table_dir: str) -> DataFrame:
     """Form-rule violations of every application; valid when the list is empty."""
-    bundle = load_bundle(spark, table_dir)
-    df = read_applications(spark, table_dir)
-    return df.select("application_id", apps.violations(df, bundle).alias("violations")).withColumn("is_valid", F.size("violations") == 0)
+    checked = apps.with_violations(read_applications(spark, table_dir), load_categories(spark, table_dir))
+    return checked.select("application_id", "violations", "is_valid")
 
 
 def assemble_features(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -84,25 +84,26 @@ def assemble_features(spark: SparkSession, table_dir: str) -> DataFrame:
     return apps.to_long(wide, bundle, "application_id")
 
 
-def score_frame(apps_df: DataFrame, bundle, threshold: float = DEFAULT_APPROVAL_THRESHOLD) -> DataFrame:
-    """pd, expected loss, decision and risk class of every application (no actions).
+def score_frame(apps_df: DataFrame, bundle, threshold: float = DEFAULT_APPROVAL_THRESHOLD, keep: tuple = ()) -> DataFrame:
+    """pd, expected loss, decision and risk class of every application, and any kept columns (no actions).
 
     Stateless per row, so it works unchanged on a streaming DataFrame.
     """
     ensemble = TreeEnsemble(bundle.trees, bundle.features)
-    exprs = apps.feature_columns(apps_df, bundle, from_applications=True)
+    apps_df, exprs = apps.feature_columns(apps_df, bundle, "application_id", from_applications=True)
     # Features first, as columns: tree nodes then refer to a column instead of repeating
     # each feature's expression at every split on it.
-    features = apps_df.select("application_id", F.col("loan_amnt").cast("double").alias("_amount"), *[exprs[f].alias(f"_f{i}") for i, f in enumerate(bundle.features)])
+    features = apps_df.select("application_id", *keep, F.col("loan_amnt").cast("double").alias("_amount"), *[exprs[f].alias(f"_f{i}") for i, f in enumerate(bundle.features)])
     index = {f: i for i, f in enumerate(bundle.features)}
     pd = sigmoid(ensemble.margin(lambda f: f"_f{index[f]}"))
-    scored = features.select("application_id", "_amount", pd.alias("pd"))
+    scored = features.select("application_id", *keep, "_amount", pd.alias("pd"))
     return scored.select(
         "application_id",
         "pd",
         expected_loss(F.col("pd"), F.col("_amount")).alias("expected_loss"),
         approval_decision(F.col("pd"), threshold).alias("decision"),
         risk_class(F.col("pd")).alias("risk_class"),
+        *keep,
     )
 
 
@@ -159,9 +160,9 @@ FREQUENCY_LOOKUP_SQL = "SELECT application_id, " + ", ".join(
 
 def frequency_lookup(spark: SparkSession, table_dir: str) -> DataFrame:
     """Applications' categorical answers encoded with the stored shares (mode share as fallback)."""
-    bundle = load_bundle(spark, table_dir)
-    df = read_applications(spark, table_dir)
-    return df.select("application_id", *[apps.frequency_code(F.col(f), f, bundle).cast("double").alias(f) for f in FREQUENCY_LOOKUP_FEATURES])
+    categories = load_categories(spark, table_dir)
+    df = apps.with_shares(read_applications(spark, table_dir), categories, FREQUENCY_LOOKUP_FEATURES, "application_id")
+    return df.select("application_id", *[apps.frequency_code(f, categories).alias(f) for f in FREQUENCY_LOOKUP_FEATURES])
 
 
 FREQUENCY_DECODE_SQL = """
@@ -177,24 +178,15 @@ FROM s
 
 def frequency_decode(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each loan's grade encoded as its stored share, and the share decoded back to a letter."""
-    bundle = load_bundle(spark, table_dir)
-    grades = bundle.category_freq().get("grade", {})
-    decode: dict[float, str] = {}
-    for cat, freq in sorted(grades.items()):
-        decode.setdefault(freq, cat)
-    share = apps.frequency_code(F.col("grade"), "grade", bundle).cast("double")
-    df = loan_book(spark, table_dir).select("loan_id", share.alias("grade_share"))
-    if not decode:
-        return df.withColumn("grade_decoded", F.lit("Unknown"))
-    mapping = F.create_map(*[x for freq, cat in decode.items() for x in (F.lit(float(freq)), F.lit(cat))])
-    return df.withColumn("grade_decoded", F.coalesce(F.try_element_at(mapping, F.col("grade_share")), F.lit("Unknown")))
+    loans = loan_book(spark, table_dir).select("loan_id", "grade")
+    return apps.decode_grades(loans, load_categories(spark, table_dir)).select("loan_id", "grade_share", "grade_decoded")
 
 
 def score_loans(df: DataFrame, bundle, key: str = "loan_id", keep: tuple = ()) -> DataFrame:
     """key, kept columns, is_default and pd for loans in USD (loan_book layout), scored with
-    ``bundle``: one projection, no shuffle."""
+    ``bundle``."""
     ensemble = TreeEnsemble(bundle.trees, bundle.features)
-    exprs = apps.feature_columns(df, bundle, from_applications=False)
+    df, exprs = apps.feature_columns(df, bundle, key, from_applications=False)
     index = {f: i for i, f in enumerate(bundle.features)}
     features = df.select(
         F.col(key).alias("loan_id"), *keep, default_flag("loan_status").alias("is_default"), *[exprs[f].alias(f"_f{i}") for i, f in enumerate(bundle.features)]

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from creditrisk.operators import metrics, models, sampling
 from creditrisk.operators.trees import TreeEnsemble
 from creditrisk.plans import preprocess
+from creditrisk.plans.scoring import score_frame
 from creditrisk.session import output_path
-from creditrisk.sources.bundle import save_bundle
+from creditrisk.sources.bundle import load_bundle, save_bundle
 from creditrisk.sources.sinks import write_parquet
-from creditrisk.sources.tables import loan_book, string_columns
+from creditrisk.sources.tables import applications, loan_book, string_columns
 from creditrisk.functions.columns import sigmoid
 
 LABEL = "is_default"
@@ -212,3 +213,10 @@ def train_and_bundle(spark: SparkSession, table_dir: str) -> DataFrame:
     """Train the boosted default model on the loan book and save a scoring bundle; one report row."""
     report, _path = build_bundle(spark, table_dir)
     return report
+
+
+def retrain_and_score(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Train on the loan book, save the bundle, reload it and score all applications with it alone."""
+    _report, folder = build_bundle(spark, table_dir)
+    scores = score_frame(applications(spark, table_dir), load_bundle(spark, folder))
+    return spark.read.parquet(write_parquet(scores, output_path(spark, "retrained_scores")))

@@ -1,9 +1,9 @@
 """The scoring bundle: feature order with medians, clip limits, category dictionary and a
 tree ensemble, stored as four Parquet tables plus a JSON manifest.
 
-A bundle is model state: its size does not grow with the data scored. It is loaded once,
-its size is checked, and its small parts are held on the driver and inlined as literals
-(or broadcast) by the scoring jobs.
+Features, clip limits and trees are as large as the model, whatever the data: they are loaded
+once and inlined by the scoring jobs. The category dictionary grows with the book that it was
+made from (every employment title is an entry), so it stays a table, which scoring joins.
 """
 
 from __future__ import annotations
@@ -20,47 +20,33 @@ from creditrisk.sources.sinks import write_parquet
 from creditrisk.sources.tables import read_table
 
 BUNDLE_TABLES = ("bundle_features", "bundle_clip_limits", "bundle_categories", "bundle_trees")
-# Upper bounds on what a bundle may hold before it is refused as not being model state.
-MAX_FEATURES = 10_000
-MAX_CATEGORIES = 200_000
-MAX_TREE_NODES = 2_000_000
 
 
 class BundleError(RuntimeError):
     """A bundle is missing, incomplete or inconsistent."""
 
 
+@dataclass
+class CategoryShares:
+    """The category dictionary of a bundle."""
+
+    table: DataFrame  # feature, category, freq
+    mode_share: dict  # feature -> share of its most frequent category, None without one
+
+
 @dataclass
 class Bundle:
     features: list  # feature names in model order
     medians: dict  # feature -> median
     clip_limits: dict  # feature -> (lower, upper)
-    categories: list  # (feature, category, n, freq, is_mode)
+    categories: CategoryShares
     trees: list  # dicts with the node columns
     manifest: dict = field(default_factory=dict)
 
-    def category_freq(self) -> dict:
-        """{feature: {category: freq}}"""
-        out: dict = {}
-        for feat, cat, _n, freq, _mode in self.categories:
-            out.setdefault(feat, {})[cat] = freq
-        return out
-
-    def mode_freq(self) -> dict:
-        """{feature: freq of its mode row}"""
-        return {feat: freq for feat, _cat, _n, freq, is_mode in self.categories if is_mode}
-
     def position(self) -> dict:
         return {f: i for i, f in enumerate(self.features)}
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise BundleError(f"{what} holds more than {limit} rows; not a bundle")
-    return rows
-
-
 def _missing(v) -> bool:
     return v is None or (isinstance(v, float) and math.isnan(v))
 
@@ -96,29 +82,26 @@ def tree_problems(nodes: list) -> list:
     return sorted(set(problems))
 
 
-def bundle_frames(spark: SparkSession, bundle_dir: str) -> dict:
-    """The four bundle tables as DataFrames; fails when one is missing."""
-    frames = {}
-    for name in BUNDLE_TABLES:
-        try:
-            frames[name] = read_table(spark, bundle_dir, name)
-        except AnalysisException as error:
-            raise BundleError(f"bundle part {name} is missing under {bundle_dir}") from error
-    return frames
+def bundle_table(spark: SparkSession, bundle_dir: str, name: str) -> DataFrame:
+    try:
+        return read_table(spark, bundle_dir, name)
+    except AnalysisException as error:
+        raise BundleError(f"bundle part {name} is missing under {bundle_dir}") from error
+
+
+def load_categories(spark: SparkSession, bundle_dir: str) -> CategoryShares:
+    """The category dictionary alone, for jobs that need no model."""
+    table = bundle_table(spark, bundle_dir, "bundle_categories")
+    modes = table.groupBy("feature").agg(F.max(F.when(F.col("is_mode"), F.col("freq"))).alias("share")).collect()
+    if not modes:
+        raise BundleError("bundle part bundle_categories is empty")
+    return CategoryShares(table.select("feature", "category", "freq"), {r["feature"]: r["share"] for r in modes})
 
 
 def load_bundle(spark: SparkSession, bundle_dir: str) -> Bundle:
     """Load a bundle once; raise when a part is missing or empty."""
-    frames = bundle_frames(spark, bundle_dir)
-    feats = _bounded_collect(frames["bundle_features"].select("position", "feature", "median"), MAX_FEATURES, "bundle_features")
-    clips = _bounded_collect(frames["bundle_clip_limits"].select("feature", "lower", "upper"), MAX_FEATURES, "bundle_clip_limits")
-    cats = _bounded_collect(frames["bundle_categories"].select("feature", "category", "n", "freq", "is_mode"), MAX_CATEGORIES, "bundle_categories")
-    nodes = _bounded_collect(
-        frames["bundle_trees"].select("tree_id", "node_id", "feature", "threshold", "left_child", "right_child", "missing_left", "value", "cover"),
-        MAX_TREE_NODES,
-        "bundle_trees",
-    )
-    for name, rows in (("bundle_features", feats), ("bundle_categories", cats), ("bundle_trees", nodes)):
+    feats, clips, nodes = (bundle_table(spark, bundle_dir, name).collect() for name in ("bundle_features", "bundle_clip_limits", "bundle_trees"))
+    for name, rows in (("bundle_features", feats), ("bundle_trees", nodes)):
         if not rows:
             raise BundleError(f"bundle part {name} is empty")
     feats = sorted(feats, key=lambda r: r["position"])
@@ -130,7 +113,7 @@ def load_bundle(spark: SparkSession, bundle_dir: str) -> Bundle:
         features=[r["feature"] for r in feats],
         medians={r["feature"]: r["median"] for r in feats},
         clip_limits={r["feature"]: (r["lower"], r["upper"]) for r in clips},
-        categories=[(r["feature"], r["category"], r["n"], r["freq"], bool(r["is_mode"])) for r in cats],
+        categories=load_categories(spark, bundle_dir),
         trees=[r.asDict() for r in nodes],
         manifest=manifest,
     )

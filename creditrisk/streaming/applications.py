@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from creditrisk.operators import applications as apps
 from creditrisk.plans.scoring import score_frame
 from creditrisk.session import resumable_path
-from creditrisk.sources.bundle import load_bundle
+from creditrisk.sources.bundle import load_bundle, load_categories
 from creditrisk.sources.tables import nan_to_null, read_table, table_path
 
 
@@ -43,9 +43,9 @@ def start_scoring(stream: DataFrame, bundle, output: str, checkpoint: str, avail
     return writer.start()
 
 
-def start_validation(stream: DataFrame, bundle, output: str, quarantine: str, valid: str, checkpoint: str, available_now: bool = True):
+def start_validation(stream: DataFrame, categories, output: str, quarantine: str, valid: str, checkpoint: str, available_now: bool = True):
     """Validate arriving applications: all verdicts, invalid rows with reasons, valid rows."""
-    checked = stream.withColumn("violations", apps.violations(stream, bundle)).withColumn("is_valid", F.size("violations") == 0)
+    checked = apps.with_violations(stream, categories)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -77,9 +77,9 @@ def score_applications_stream(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def validate_applications_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """Validate applications as a stream, quarantining invalid ones; returns all verdicts."""
-    bundle = load_bundle(spark, table_dir)
+    categories = load_categories(spark, table_dir)
     stream = application_stream(spark, table_path(table_dir, "applications"), _applications_schema(spark, table_dir))
     out, quarantine, valid = resumable_path(spark, "stream_verdicts", table_dir), resumable_path(spark, "stream_quarantine", table_dir), resumable_path(spark, "stream_valid", table_dir)
-    query = start_validation(stream, bundle, out, quarantine, valid, resumable_path(spark, "stream_verdicts_checkpoint", table_dir))
+    query = start_validation(stream, categories, out, quarantine, valid, resumable_path(spark, "stream_verdicts_checkpoint", table_dir))
     query.awaitTermination()
     return spark.read.parquet(out).select("application_id", "violations", "is_valid")
