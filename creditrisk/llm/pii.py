@@ -38,8 +38,9 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 
 #: Longest span that the field considers, in atoms (words, numbers, single signs).
 MAX_ATOMS = 20
-#: What makes a passage worth scoring, and how many characters around it are read.
-TRIGGER = re.compile(r"[0-9]{3}|@|[(\[](?:at|dot)[)\]]")
+#: What makes a passage worth scoring, and how many characters around it are read. Numbers
+#: written in short groups count from four groups on: "06 12 34 56 78", "93[.]18[.]44[.]27".
+TRIGGER = re.compile(r"[0-9]{3}|@|[(\[](?:at|dot)[)\]]|[0-9]{1,2}(?:[\W_]{1,3}[0-9]{1,2}){3}")
 REACH = 48
 ATOM = re.compile(r"[^\W\d_]+|[0-9]+|\s+|[\W\d_]")
 EPOCHS = 45

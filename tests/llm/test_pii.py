@@ -40,6 +40,9 @@ def test_pattern_spans_match_the_expressions(text):
         ("call (555) 010-1234 now", "(555) 010-1234", "phone"),
         ("write to jo (at) example (dot) org today", "jo (at) example (dot) org", "email"),
         ("paid with 4111.1111.1111.1111 then", "4111.1111.1111.1111", "card"),
+        ("call 06 12 34 56 78 now", "06 12 34 56 78", "phone"),
+        ("06-12-34-56-78", "06-12-34-56-78", "phone"),
+        ("blocked 93[.]18[.]44[.]27 today", "93[.]18[.]44[.]27", "ip"),
     ],
 )
 def test_field_finds_other_spellings(text, span, kind):
