@@ -4,7 +4,8 @@ A document longer than a sequence is cut into whole sequences and one shorter fi
 What is left to pack is a multiset of at most ``capacity - 1`` different lengths, which makes
 a branch-and-bound search cheap: take the longest piece left, enumerate the undominated ways
 to fill the rest of its sequence, try the least wasteful first, and give up a branch as soon
-as its waste rules out fewer sequences than the best packing known, at first best fit.
+as its waste rules out fewer sequences than the best packing known, at first best fit. A first
+search tries a few quickly built fillings for each sequence, a second one all of them.
 
 Pieces are packed in groups of some thousand, dealt out evenly over the tasks. A group wastes
 about one sequence at most, so the total stays within a few in ten thousand of one big search.
@@ -15,8 +16,9 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,9 +35,9 @@ CAPACITY = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
 GROUP_PIECES = 16_384
-#: Steps of the search in one group before it settles for the best packing found.
-MAX_STEPS = 5_000
-#: Fillings tried for one sequence.
+#: Steps of each search in one group before it settles for the best packing found.
+MAX_STEPS = 20_000
+#: Fillings tried for one sequence in the first search.
 MAX_FILLINGS = 6
 #: How the vocabulary's byte-pair encoding splits text.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -110,7 +112,7 @@ def best_fit(lengths: Counter, capacity: int) -> list[tuple[Filling, int]]:
 
 
 def fillings(counts: np.ndarray, capacity: int) -> list[tuple[int, Filling]]:
-    """Waste and lengths of ways to fill a sequence around the longest piece, least waste first.
+    """Waste and lengths of some good ways to fill a sequence around the longest piece, least waste first.
 
     Each available length is tried as the second piece, and the room after it goes to the
     longest that fits, again and again. A filling is dominated, and left out, if one of its
@@ -151,9 +153,69 @@ def fillings(counts: np.ndarray, capacity: int) -> list[tuple[int, Filling]]:
     return found
 
 
+def is_dominated(filling: Filling, waste: int, free: int) -> bool:
+    """Whether some pieces of ``filling``, or none, could make way for one longer or as long, of the lengths set in ``free``."""
+    one, more = 0, 0  # bit t is set if one piece, or several, have length t together
+    for x in filling:
+        more |= (more | one) << x
+        one |= 1 << x
+    return bool(more & free) or any((more | one | 1) << w & free for w in range(1, waste + 1))
+
+
+def all_fillings(counts: np.ndarray, capacity: int) -> Iterator[tuple[int, Filling | None]]:
+    """Waste and lengths of every way to fill a sequence around the longest piece, least waste first.
+
+    A filling is dominated if some of its pieces could be swapped for a single one that is
+    longer or as long and still fits: what is left is then easier to pack. Dominated fillings
+    come as None, so that the search can count the work.
+    """
+    lengths = np.flatnonzero(counts)
+    longest = int(lengths[-1])
+    room = capacity - longest
+    left = dict(zip(lengths.tolist(), counts[lengths].tolist(), strict=True))
+    left[longest] -= 1
+    if left.get(room):  # dominates all others
+        yield 0, (longest, room)
+        return
+    short = [x for x, n in left.items() if n and x <= room]
+    sums = [1]  # bit t of sums[k] is set if pieces of the k shortest lengths add up to t
+    for x in short:
+        reached, n, step = sums[-1], min(left[x], room // x), 1
+        while n:
+            step = min(step, n)
+            reached |= reached << step * x
+            n, step = n - step, 2 * step
+        sums.append(reached & (2 << room) - 1)
+
+    def adding_up(total: int, k: int) -> Iterator[Filling]:
+        if not total:
+            yield ()
+        for i in range(bisect_right(short, total, hi=k) - 1, -1, -1):
+            if not sums[i + 1] >> total & 1:
+                return
+            for n in range(min(left[short[i]], total // short[i]), 0, -1):
+                if sums[i] >> total - n * short[i] & 1:
+                    for rest in adding_up(total - n * short[i], i):
+                        yield (short[i],) * n + rest
+
+    available = sum(1 << x for x in short)
+    for total in range(room, -1, -1):
+        if sums[-1] >> total & 1:
+            for filling in [(total,)] if left.get(total) else adding_up(total, len(short)):
+                used_up = sum(1 << x for x, n in Counter(filling).items() if n == left[x])
+                yield room - total, None if is_dominated(filling, room - total, available ^ used_up) else (longest, *filling)
+
+
 def complete_bins(lengths: Counter, capacity: int = CAPACITY, max_steps: int = MAX_STEPS) -> list[tuple[Filling, int]]:
-    """Fillings and how often each is used, for as few sequences as the search finds."""
+    """Fillings and how often each is used, for as few sequences as the searches find."""
     best = best_fit(lengths, capacity)
+    for ways in (fillings, all_fillings):
+        best = search(lengths, capacity, max_steps, best, ways)
+    return best
+
+
+def search(lengths: Counter, capacity: int, max_steps: int, best: list[tuple[Filling, int]], ways: Callable) -> list[tuple[Filling, int]]:
+    """``best``, or a packing in fewer sequences if one turns up; ``ways`` lists the fillings to try for a sequence."""
     used = sum(n for _, n in best)
     total = sum(x * n for x, n in lengths.items())
     least = max(-(-total // capacity), sum(n for x, n in lengths.items() if 2 * x > capacity))
@@ -162,7 +224,7 @@ def complete_bins(lengths: Counter, capacity: int = CAPACITY, max_steps: int = M
         counts[x] = n
     path: list[tuple[Filling, int]] = []
     waste, steps = 0, 0
-    open_nodes = [iter(fillings(counts, capacity))] if total else []
+    open_nodes = [iter(ways(counts, capacity))] if total else []
     while open_nodes and used > least and steps < max_steps:
         steps += 1
         option = next(open_nodes[-1], None)
@@ -175,6 +237,8 @@ def complete_bins(lengths: Counter, capacity: int = CAPACITY, max_steps: int = M
                     counts[x] += times
             continue
         lost, filling = option
+        if filling is None:
+            continue
         times = min(int(counts[x]) // n for x, n in Counter(filling).items())
         if lost:  # repeat only as far as the bound allows
             times = min(times, max(1, ((used - 1) * capacity - total - waste) // lost))
@@ -183,7 +247,7 @@ def complete_bins(lengths: Counter, capacity: int = CAPACITY, max_steps: int = M
         for x in filling:
             counts[x] -= times
         if counts.any():
-            open_nodes.append(iter(fillings(counts, capacity)))
+            open_nodes.append(iter(ways(counts, capacity)))
         else:
             best, used = list(path), sum(n for _, n in path)
             open_nodes.append(iter(()))

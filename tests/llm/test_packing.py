@@ -38,6 +38,14 @@ def test_search_beats_best_fit():
     assert sum(n for _, n in complete_bins(Counter([6, 5, 5, 4, 4, 3, 3]), 15)) == 2
 
 
+@pytest.mark.parametrize(
+    ("capacity", "lengths", "fewest"),
+    [(30, [20, 20, 18, 17, 16, 15, 14, 13, 8, 8, 8, 7, 5, 5, 3], 6), (50, [30, 28, 28, 23, 21, 18, 16, 13, 11, 7, 4], 4)],
+)
+def test_search_tries_every_filling(capacity, lengths, fewest):
+    assert sum(n for _, n in complete_bins(Counter(lengths), capacity)) == fewest
+
+
 def test_places_do_not_overlap():
     lengths = np.random.default_rng(1).integers(1, 100, 500)
     sequence, offset = place(lengths, 100)
