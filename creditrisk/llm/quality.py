@@ -45,7 +45,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
     return {
         "words": words.cast("double"),
         "word_length": per_word(chars - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))),
-        "distinct_words": per_word(F.when(words > 0, F.size(F.array_distinct(F.split(text, " "))))),
+        "distinct_words": per_word(F.when(words > 0, F.size(F.array_distinct(F.split(text, " ")))).otherwise(0)),
         "symbols": share(r"[#*$%&|<>{}=\\^~]+"),
         "exclamations": share(r"[!?]+"),
         "capitals": share(r"\p{Lu}+"),
