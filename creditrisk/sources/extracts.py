@@ -10,6 +10,8 @@ joined, and parsed by Spark's own CSV parser (``from_csv``) under an explicit sc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ LINE_BUCKET = 4096
 CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 # Quoted text. A doubled quote inside a field ends one match and begins the next, and the
 # matcher keeps no state per character, so fields can be of any length.
-QUOTED_FIELD = '"[^"]*"'
+QUOTED_FIELD = '"[^"]*("|$)'
 
 
 def _running_sum_per_file(lines: DataFrame, value: str, out: str) -> DataFrame:
@@ -74,37 +76,50 @@ def _running_sum_per_file(lines: DataFrame, value: str, out: str) -> DataFrame:
 
 
 def records(lines: DataFrame, numbered: bool = True) -> DataFrame:
-    """(file_name, record_no, first_line, text): records in file order, record_no from 1.
+    """(file_name, record_no, first_line, n_fields, text): records in file order, record_no from 1.
 
     Header records (starting at line 1) get record_no 0; blank records are left out. Without
-    ``numbered`` the data-record count is skipped and record_no is only an increasing key.
+    ``numbered`` the data-record count is skipped and record_no is only an increasing key. Of a
+    record with another number of fields than the schema, ``text`` is the first line.
     """
-    quotes = lines.select("file_name", "line_no", "line", (F.length("line") - F.length(F.regexp_replace("line", '"', ""))).alias("_q"))
+    quotes = lines.select("file_name", "line_no", "line", (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))).alias("_q"))
     parity = _running_sum_per_file(quotes, "_q", "_before")
     starts = parity.withColumn("_start", (F.col("_before") % 2 == 0).cast("long"))
-    by_record = _running_sum_per_file(starts, "_start", "_rec")
-    # A record's lines are few; grouping them is a small shuffle keyed by (file, record).
-    grouped = (
-        by_record.withColumn("_rec", F.col("_rec") + F.col("_start"))
+    by_record = _running_sum_per_file(starts, "_start", "_rec").withColumn("_rec", F.col("_rec") + F.col("_start"))
+    # Sizes are added up before any text is gathered: after an unmatched quote a record can hold
+    # the rest of its file, so only lines of records with the right number of fields meet.
+    from_start = F.when(F.col("_start") == 1, F.col("line")).otherwise(F.concat(F.lit('"'), F.col("line")))
+    sized = (
+        by_record.groupBy("file_name", "_rec")
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("_last"), _fields(F.sum(comma_count(from_start)) + 1, F.sum("_q")).alias("n_fields"), F.min_by("line", "line_no").alias("text"))
+    )
+    spread = (F.col("_last") > F.col("first_line")) & (F.col("n_fields") == len(EXTRACT_SCHEMA))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    joined = (
+        by_record.join(sized.where(spread), ["file_name", "_rec"], "left_semi")
         .groupBy("file_name", "_rec")
-        .agg(F.min("line_no").alias("first_line"), F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
-        .withColumn("text", F.array_join(F.transform("_parts", lambda p: p["line"]), "\n"))
-        .drop("_parts")
+        .agg(F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("_joined"))
     )
-    body = grouped.where((F.col("first_line") > 1) & (F.col("text") != ""))
-    header = grouped.where(F.col("first_line") == 1).select("file_name", F.lit(0).cast("long").alias("record_no"), "first_line", "text")
+    grouped = sized.join(joined, ["file_name", "_rec"], "left").withColumn("text", F.coalesce("_joined", "text")).drop("_joined", "_last")
+    body = grouped.where((F.col("first_line") > 1) & ((F.col("text") != "") | (F.col("n_fields") != 1)))
+    header = grouped.where(F.col("first_line") == 1).select("file_name", F.lit(0).cast("long").alias("record_no"), "first_line", "n_fields", "text")
     if not numbered:
-        return header.unionByName(body.select("file_name", F.col("_rec").cast("long").alias("record_no"), "first_line", "text"))
+        return header.unionByName(body.select("file_name", F.col("_rec").cast("long").alias("record_no"), "first_line", "n_fields", "text"))
     # Data records are numbered with the same bucketed running count.
     counted = _running_sum_per_file(body.withColumn("line_no", F.col("_rec")).withColumn("_one", F.lit(1)), "_one", "_before_n")
-    body_out = counted.select("file_name", (F.col("_before_n") + 1).alias("record_no"), "first_line", "text")
+    body_out = counted.select("file_name", (F.col("_before_n") + 1).alias("record_no"), "first_line", "n_fields", "text")
     return header.unionByName(body_out)
 
 
-def field_count(text: Column) -> Column:
-    """Number of fields: commas outside quoted fields, plus one."""
+def _fields(fields: Column, quotes: Column) -> Column:
+    """Number of fields of a record, 0 if its last one is never closed."""
+    return F.when(quotes % 2 == 0, fields).otherwise(F.lit(0))
+
+
+def comma_count(text: Column) -> Column:
+    """Number of commas outside quoted fields; a field that isn't closed lasts to the end."""
     unquoted = F.regexp_replace(text, QUOTED_FIELD, "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit("")))
 
 
 def _typed(raw: Column, data_type: str) -> tuple[Column, Column]:
@@ -117,31 +132,34 @@ def _typed(raw: Column, data_type: str) -> tuple[Column, Column]:
     return typed, value.isNotNull() & typed.isNull()
 
 
+def typed_fields(text: Column, schema: Sequence[tuple[str, str]]) -> tuple[dict[str, Column], Column]:
+    """The typed fields of a record by name, and why the record is malformed (null if it isn't).
+
+    The parser only sees records with as many fields as the schema, however wide others are.
+    """
+    n_fields = comma_count(text) + 1
+    raw = F.when(n_fields == len(schema), F.from_csv(text, ", ".join(f"f{i} string" for i in range(len(schema))), CSV_OPTIONS))
+    typed = {name: _typed(raw[f"f{i}"], data_type) for i, (name, data_type) in enumerate(schema)}
+    unparsable = F.exists(F.array(*[failed for _, failed in typed.values()]), lambda failed: failed)
+    reason = F.when(n_fields != len(schema), F.concat(F.lit("field_count:"), n_fields.cast("string"))).when(unparsable, F.lit("unparsable_number"))
+    return {name: value for name, (value, _) in typed.items()}, reason
+
+
 def parse(lines: DataFrame, numbered: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed loans and quarantined records from extract lines.
 
     A record with a field count other than the schema's, or a number that does not parse,
-    goes to quarantine with its file, first line number and reason.
+    goes to quarantine with its file, first line number and reason; of one with another field
+    count only the first line is kept.
     """
     recs = records(lines, numbered).where(F.col("record_no") > 0)
-    n_fields = len(EXTRACT_SCHEMA)
-    struct_schema = ", ".join(f"`{name}` string" for name, _t in EXTRACT_SCHEMA)
-    parsed = recs.withColumn("_n", field_count(F.col("text"))).withColumn("_f", F.from_csv(F.col("text"), struct_schema, CSV_OPTIONS))
-    cols, bad = [], F.lit(False)
-    for name, data_type in EXTRACT_SCHEMA:
-        typed, failed = _typed(F.col(f"_f.`{name}`"), data_type)
-        cols.append(typed.alias("loan_id" if name == "id" else name))
-        bad = bad | failed
-    typed_all = parsed.select("file_name", "record_no", "first_line", "text", "_n", *cols, bad.alias("_bad"))
-    wrong_count = F.col("_n") != n_fields
-    loans = typed_all.where(~wrong_count & ~F.col("_bad")).drop("text", "_n", "_bad")
-    quarantine = typed_all.where(wrong_count | F.col("_bad")).select(
-        "file_name",
-        F.col("first_line").alias("line_no"),
-        "record_no",
-        F.when(wrong_count, F.concat(F.lit("field_count:"), F.col("_n").cast("string"))).otherwise(F.lit("unparsable_number")).alias("reason"),
-        "text",
-    )
+    fields, reason = typed_fields(F.col("text"), EXTRACT_SCHEMA)
+    counted = F.when(F.col("n_fields") == 0, F.lit("unmatched_quote")).otherwise(F.concat(F.lit("field_count:"), F.col("n_fields").cast("string")))
+    reason = F.when(F.col("n_fields") != len(EXTRACT_SCHEMA), counted).otherwise(reason)
+    typed = [value.alias("loan_id" if name == "id" else name) for name, value in fields.items()]
+    parsed = recs.select("file_name", "record_no", "first_line", "text", reason.alias("_reason"), *typed)
+    loans = parsed.where(F.col("_reason").isNull()).drop("text", "_reason")
+    quarantine = parsed.where(F.col("_reason").isNotNull()).select("file_name", F.col("first_line").alias("line_no"), "record_no", F.col("_reason").alias("reason"), "text")
     return loans, quarantine
 
 

@@ -118,3 +118,13 @@ def test_long_quoted_fields(spark):
     loans, quarantine = extracts.parse(lines)
     assert {r["desc"] for r in loans.collect()} == {note.replace('""', '"'), "plain"}
     assert quarantine.count() == 0
+
+
+def test_malformed_records_of_any_size_cost_one_quarantine_row(spark):
+    # Made-up files: one holds a record of 30,001 fields, the other a quote that is never closed.
+    wide = [HEADER, _record(1), "x," * 30_000 + "x", _record(2)]
+    torn = [HEADER, _record(3, desc='"two\nlines"').split("\n")[0], 'lines"', _record(4, desc='"never closed'), *(_record(i, desc="plain") for i in range(5, 300))]
+    rows = [(name, i + 1, t) for name, text in (("wide.csv", wide), ("torn.csv", torn)) for i, t in enumerate(text)]
+    loans, quarantine = extracts.parse(spark.createDataFrame(rows, "file_name string, line_no bigint, line string").repartition(5))
+    assert sorted(r["loan_id"] for r in loans.collect()) == [1, 2, 3]
+    assert {(r["file_name"], r["line_no"], r["reason"]) for r in quarantine.collect()} == {("wide.csv", 3, "field_count:30001"), ("torn.csv", 4, "unmatched_quote")}
