@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditrisk.plans.scoring import score_loans
 from creditrisk.session import output_path
 from creditrisk.sources import extracts
 from creditrisk.sources.bundle import load_bundle
+from creditrisk.sources.csv_files import read_csv_files
 from creditrisk.sources.sinks import write_parquet
-from creditrisk.sources.tables import loan_book, nan_to_null
+from creditrisk.sources.tables import LOAN_BOOK_SCHEMA, loan_book, nan_to_null
 
 HEAD_COLUMNS = ("loan_id", "grade", "int_rate", "term")
 
@@ -35,6 +37,13 @@ def csv_head_rows(spark: SparkSession, table_dir: str, n: int = 5) -> DataFrame:
     return loans.where(F.col("record_no") <= n).select("file_name", F.col("record_no").cast("int").alias("record_no"), *HEAD_COLUMNS)
 
 
+def load_loan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """All loan CSV files under ``folder`` as a typed table; malformed records go to a quarantine table."""
+    loans, rejected = read_csv_files(spark, folder, StructType.fromDDL(LOAN_BOOK_SCHEMA))
+    write_parquet(rejected, output_path(spark, "loan_csv_quarantine"))
+    return spark.read.parquet(write_parquet(loans, output_path(spark, "loans_loaded")))
+
+
 def score_loan_extracts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Score the newly ingested extract loans with the stored bundle, so a new vintage can be
     checked before it joins the book: pd, predicted class (pd above 0.5) and, where the

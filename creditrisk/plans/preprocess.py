@@ -16,7 +16,8 @@ stage, all columns at once); ``transform`` is projections plus dictionary lookup
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from creditrisk.functions.columns import (
 )
 from creditrisk.operators import cleaning, profiling, sampling, stats
 from creditrisk.session import output_path
+from creditrisk.sources.bundle import bundle_table
 from creditrisk.sources.sinks import materialise, write_parquet
 from creditrisk.sources.tables import loan_book, numeric_columns, string_columns
 
@@ -39,6 +41,7 @@ CLIP_COLUMNS = ("annual_inc", "loan_amnt", "dti")
 FIXED_ORDINAL_COLUMNS = ("grade", "sub_grade", "emp_length")
 LEARNED_RANK_COLUMNS = ("grade", "sub_grade")
 PRESETS = ("ordinal", "frequency", "research")
+STATE_TABLES = ("preprocess_state", "encoders")
 
 
 @dataclass
@@ -133,9 +136,33 @@ def fit(df: DataFrame, preset: str = "ordinal") -> PreprocessState:
     return state
 
 
-def transform(df: DataFrame, state: PreprocessState) -> DataFrame:
-    """Apply fitted state: one wide row per input row (key, features..., label)."""
-    return _transform_keep(df, state, keep=())
+def transform(df: DataFrame, state: PreprocessState, keep: tuple = ()) -> DataFrame:
+    """Apply fitted state: one wide row per input row (key, kept columns, features..., label)."""
+    stage = derive(df, state.preset)
+    stage = stage.drop(*[c for c in state.dropped if c in stage.columns])
+    stage = cleaning.apply_fill(cleaning.apply_fill(stage, state.medians, cast="double"), state.modes)
+    stage = cleaning.apply_clip(stage, state.clip_limits)
+    return _encode(stage, state).select(KEY, *keep, *state.features)
+
+
+def save_state(state: PreprocessState, spark: SparkSession, folder: str) -> None:
+    """Store fitted state under ``folder``: its figures in one row, its encoders as a table of
+    ``encoder`` (rank or share), ``column``, ``value`` and ``code``."""
+    figures = {f.name: getattr(state, f.name) for f in fields(state) if f.name not in ("rank_table", "frequency_table")}
+    write_parquet(spark.createDataFrame([(json.dumps(figures),)], "figures string"), f"{folder}/{STATE_TABLES[0]}.parquet")
+    encoders = spark.createDataFrame([], "encoder string, column string, value string, code double")
+    for name, table in (("rank", state.rank_table), ("share", state.frequency_table)):
+        if table is not None:
+            encoders = encoders.unionByName(table.select(F.lit(name).alias("encoder"), "column", "value", "code"))
+    write_parquet(encoders, f"{folder}/{STATE_TABLES[1]}.parquet")
+
+
+def load_state(spark: SparkSession, folder: str) -> PreprocessState:
+    figures, encoders = (bundle_table(spark, folder, name) for name in STATE_TABLES)
+    state = PreprocessState(**json.loads(figures.first()["figures"]))
+    state.clip_limits = {c: tuple(limits) for c, limits in state.clip_limits.items()}
+    state.rank_table, state.frequency_table = (encoders.where(F.col("encoder") == name).drop("encoder") for name in ("rank", "share"))
+    return state
 
 
 def to_long(wide: DataFrame, features: list, key: str = KEY, extra: tuple = ()) -> DataFrame:
@@ -177,30 +204,26 @@ def split_loans(df: DataFrame, seed: int = 42) -> DataFrame:
     return sampling.stratified_split(labelled, KEY, LABEL, seed=seed)
 
 
-def fit_on_train(spark: SparkSession, table_dir: str, preset: str = "ordinal") -> tuple[DataFrame, PreprocessState, str]:
-    """Split the raw loans, fit the pipeline on training rows only, apply it to every row and
-    write the result. Returns the processed table (with ``split``), the state and its path."""
-    split = split_loans(loan_book(spark, table_dir))
-    path = write_parquet(split, output_path(spark, "loans_split"))
-    split = spark.read.parquet(path)
-    state = fit(split.where(F.col("split") == "train").drop("split"), preset)
-    wide = _transform_keep(split, state, keep=("split",))
-    out = write_parquet(wide, output_path(spark, f"loans_processed_{preset}_train_fit"))
-    return spark.read.parquet(out), state, out
+def split_book(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The raw loan book with label and split, stored."""
+    return materialise(split_loans(loan_book(spark, table_dir)), "loans_split")
 
 
-def _transform_keep(df: DataFrame, state: PreprocessState, keep: tuple) -> DataFrame:
-    stage = derive(df, state.preset)
-    stage = stage.drop(*[c for c in state.dropped if c in stage.columns])
-    stage = cleaning.apply_fill(cleaning.apply_fill(stage, state.medians, cast="double"), state.modes)
-    stage = cleaning.apply_clip(stage, state.clip_limits)
-    encoded = _encode(stage, state)
-    return encoded.select(KEY, *keep, *state.features)
+def fit_on_train(spark: SparkSession, split: DataFrame, preset: str = "ordinal") -> tuple[DataFrame, PreprocessState, str]:
+    """Fit the pipeline on the training rows of ``split``, apply it to every row and write the
+    result. Returns the processed table (with ``split``), the state and its path."""
+    state = fit(split.where(F.col("split") == "train").drop("split"), preset)
+    out = write_parquet(transform(split, state, ("split",)), output_path(spark, f"loans_processed_{preset}_train_fit"))
+    return spark.read.parquet(out), state, out
 
 
 def preprocess_fit_on_train(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Cleaning state fitted on training rows only and applied to every split (long form)."""
-    table, state, _path = fit_on_train(spark, table_dir, "ordinal")
+    """Cleaning state fitted on training rows only and applied to every split (long form).
+
+    The state is kept beside the processed table, for scoring (see ``load_state``).
+    """
+    table, state, path = fit_on_train(spark, split_book(spark, table_dir), "ordinal")
+    save_state(state, spark, f"{path}_state")
     return to_long(table, state.features, extra=("split",)).select(KEY, "split", "feature", "value")
 
 

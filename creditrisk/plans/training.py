@@ -19,8 +19,8 @@ from creditrisk.plans import preprocess
 from creditrisk.plans.scoring import score_frame
 from creditrisk.session import output_path
 from creditrisk.sources.bundle import load_bundle, save_bundle
-from creditrisk.sources.sinks import write_parquet
-from creditrisk.sources.tables import applications, loan_book, string_columns
+from creditrisk.sources.sinks import materialise, write_parquet
+from creditrisk.sources.tables import applications, string_columns
 from creditrisk.functions.columns import sigmoid
 
 LABEL = "is_default"
@@ -62,13 +62,10 @@ def _baseline_training_rows(data: DataFrame) -> DataFrame:
     return _weighted(sub, sampling.balanced_weights(counts))
 
 
-def _boosting_rows(data: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _boosting_rows(data: DataFrame) -> DataFrame:
+    """All rows, positives weighted by negatives over positives of the training split."""
     counts = sampling.label_counts(data.where(F.col("split") == "train"), LABEL)
-    spw = sampling.scale_pos_weight(counts)
-    weights = {0: 1.0, 1: spw}
-    train = _weighted(data.where(F.col("split") == "train"), weights)
-    valid = _weighted(data.where(F.col("split") == "validation"), weights)
-    return train, valid
+    return _weighted(data, {0: 1.0, 1: sampling.scale_pos_weight(counts)})
 
 
 def _logistic_row(data: DataFrame) -> tuple:
@@ -93,24 +90,20 @@ def _tree_row(data: DataFrame) -> tuple:
     return n_fit, q
 
 
-def _boosted(data: DataFrame, step: float, depth: int) -> tuple:
-    train, valid = _boosting_rows(data)
-    train, valid = train.cache(), valid.cache()
-    try:
-        model, best, losses = models.fit_gbt_early_stopping(train, valid, LABEL, WEIGHT, step=step, depth=depth, max_rounds=300, patience=30)
-    finally:
-        train.unpersist()
-    return model, best, losses, valid
+def _boosted(data: DataFrame, features: list, step: float = 0.05, depth: int = 5) -> models.Boosted:
+    return models.boost(_boosting_rows(data), features, LABEL, WEIGHT, step=step, depth=depth, max_rounds=300, patience=30)
 
 
-def _truncated_quality(spark: SparkSession, model, best: int, features: list, rows: DataFrame) -> dict:
-    """Quality of the model cut to its best round, scored from its exported trees."""
-    ensemble = TreeEnsemble(models.gbt_nodes(spark, model, features, rounds=best), features)
-    scored = rows.select(sigmoid(ensemble.margin()).alias("p"), F.col(LABEL).alias("y"))
+def _quality(scored: DataFrame) -> dict:
+    """Rank metrics and F1 (at a probability above 0.5) of ``p`` against ``y``; 0 without positives."""
     m = metrics.rank_metrics(scored, "p", "y")
     c = metrics.confusion(scored, (F.col("p") > 0.5).cast("int"), F.col("y").cast("int"))
-    m["f1"] = metrics.f1_from_counts(c["tp"], c["fp"], c["fn"])["f1"]
-    return m
+    return m | {"f1": metrics.f1_from_counts(c["tp"], c["fp"], c["fn"])["f1"]}
+
+
+def _tree_quality(model: models.Boosted, features: list, rows: DataFrame) -> dict:
+    ensemble = TreeEnsemble(model.nodes, features)
+    return _quality(rows.select(sigmoid(ensemble.margin()).alias("p"), F.col(LABEL).alias("y")))
 
 
 def train_logistic(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -129,10 +122,9 @@ def train_decision_tree(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _gbt_job(spark: SparkSession, table_dir: str, name: str, step: float, depth: int) -> DataFrame:
     data, features = prepared_splits(spark, table_dir, "research")
-    model, best, _losses, valid = _boosted(data, step, depth)
-    q = _truncated_quality(spark, model, best, features, valid)
-    valid.unpersist()
-    return spark.createDataFrame([(name, best, q["roc_auc"], q["average_precision"])], "model string, n_rounds int, roc_auc double, pr_auc double")
+    model = _boosted(data, features, step, depth)
+    q = _tree_quality(model, features, data.where("split = 'validation'"))
+    return spark.createDataFrame([(name, model.best, q["roc_auc"], q["average_precision"])], "model string, n_rounds int, roc_auc double, pr_auc double")
 
 
 def train_gbt(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -147,10 +139,9 @@ def train_gbt_deep(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def train_gbt_early_stopping(spark: SparkSession, table_dir: str) -> DataFrame:
     """Weighted validation log-loss after every boosting round and the round kept."""
-    data, _features = prepared_splits(spark, table_dir, "research")
-    _model, best, losses, valid = _boosted(data, 0.05, 5)
-    valid.unpersist()
-    rows = [(i + 1, float(v), i + 1 == best) for i, v in enumerate(losses)]
+    data, features = prepared_splits(spark, table_dir, "research")
+    model = _boosted(data, features)
+    rows = [(i + 1, float(v), i + 1 == model.best) for i, v in enumerate(model.losses)]
     return spark.createDataFrame(rows, "round int, val_logloss double, is_best boolean")
 
 
@@ -163,50 +154,75 @@ def compare_models(spark: SparkSession, table_dir: str) -> DataFrame:
     _n, q = _tree_row(data)
     rows.append(("decision_tree", q))
     for name, step, depth in (("gbt", 0.05, 5), ("gbt_deep", 0.1, 6)):
-        model, best, _losses, valid = _boosted(data, step, depth)
-        rows.append((name, _truncated_quality(spark, model, best, features, valid)))
-        valid.unpersist()
+        rows.append((name, _tree_quality(_boosted(data, features, step, depth), features, data.where("split = 'validation'"))))
     rows.sort(key=lambda r: -(r[1]["average_precision"] or 0.0))
     out = [(name, q["roc_auc"], q["average_precision"], q["f1"]) for name, q in rows]
     return spark.createDataFrame(out, "model string, roc_auc double, pr_auc double, f1 double")
 
 
-def build_bundle(spark: SparkSession, table_dir: str, bundle_dir: str | None = None) -> tuple[DataFrame, str]:
-    """Clean with state fitted on the training split, boost with early stopping, measure on
-    the test split and save a complete scoring bundle (model, trees, medians, clip limits,
-    dictionary, manifest). Returns the one-row report and the bundle folder."""
-    table, state, _path = preprocess.fit_on_train(spark, table_dir, "ordinal")
-    features = [f for f in state.features if f != LABEL]
+NODE_SCHEMA = "tree_id int, node_id int, feature string, threshold double, left_child int, right_child int, missing_left boolean, value double, cover double"
+
+
+def _save_trained(spark: SparkSession, table: DataFrame, clips: DataFrame, dictionary: DataFrame, target: str, manifest: dict) -> dict:
+    """Boost on a stored table of features with ``split``, measure on its test rows and save the
+    bundle. Returns the manifest."""
+    features = [c for c in table.columns if c not in (KEY, "split", LABEL)]
     data = models.with_vector(table, features)
-    model, best, losses, valid = _boosted(data, 0.05, 5)
-    valid.unpersist()
-    nodes = models.gbt_nodes(spark, model, features, rounds=best)
-    test = data.where(F.col("split") == "test")
-    ensemble = TreeEnsemble(nodes, features)
-    scored = test.select(sigmoid(ensemble.margin()).alias("p"), F.col(LABEL).cast("double").alias("y"))
-    m = metrics.rank_metrics(scored, "p", "y")
-    sizes = {r["split"]: r["n"] for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    train_rows = table.where(F.col("split") == "train")
-    raw_train = preprocess.split_loans(loan_book(spark, table_dir)).where(F.col("split") == "train")
-    medians = preprocess.feature_medians_frame(train_rows, features)
-    clips = spark.createDataFrame([(c, lo, hi) for c, (lo, hi) in state.clip_limits.items()], "feature string, lower double, upper double")
-    dictionary = preprocess.category_dictionary_frame(raw_train, [c for c in string_columns(raw_train) if c in features])
-    node_schema = "tree_id int, node_id int, feature string, threshold double, left_child int, right_child int, missing_left boolean, value double, cover double"
-    trees = spark.createDataFrame([tuple(n[k] for k in ("tree_id", "node_id", "feature", "threshold", "left_child", "right_child", "missing_left", "value", "cover")) for n in nodes], node_schema)
-    target = bundle_dir or output_path(spark, "bundle")
-    manifest = {
+    model = _boosted(data, features)
+    test = _tree_quality(model, features, table.where("split = 'test'"))
+    sizes = {r["split"]: r["count"] for r in table.groupBy("split").count().collect()}
+    medians = preprocess.feature_medians_frame(table.where("split = 'train'"), features)
+    trees = spark.createDataFrame([tuple(n[k.split()[0]] for k in NODE_SCHEMA.split(", ")) for n in model.nodes], NODE_SCHEMA)
+    manifest = manifest | {
         "model": "gbt",
-        "rounds": best,
+        "rounds": model.best,
         "features": features,
-        "test_metrics": {"roc_auc": m["roc_auc"], "pr_auc": m["average_precision"]},
-        "validation_logloss": losses,
-        "split_sizes": sizes,
+        "test_metrics": {"roc_auc": test["roc_auc"], "pr_auc": test["average_precision"], "f1": test["f1"]},
+        "validation_logloss": model.losses,
+        "split_sizes": {split: sizes.get(split, 0) for split in ("train", "validation", "test")},
     }
     save_bundle(spark, target, medians, clips, dictionary, trees, manifest)
-    row = ("gbt", sizes.get("train", 0), sizes.get("validation", 0), sizes.get("test", 0), m["roc_auc"], m["average_precision"])
-    out = spark.createDataFrame([row], "model string, n_train bigint, n_validation bigint, n_test bigint, roc_auc double, pr_auc double")
-    return out, target
+    return manifest
+
+
+def _dictionary(loans: DataFrame, features: list) -> DataFrame:
+    return preprocess.category_dictionary_frame(loans, [c for c in string_columns(loans) if c in features])
+
+
+def _clip_table(spark: SparkSession, limits: dict) -> DataFrame:
+    return spark.createDataFrame([(c, lo, hi) for c, (lo, hi) in limits.items()], "feature string, lower double, upper double")
+
+
+def build_preset_bundle(spark: SparkSession, split: DataFrame, preset: str, bundle_dir: str | None = None) -> tuple[dict, str]:
+    """Train on one preset and save a complete bundle, with the fitted cleaning and encoding.
+
+    ``split`` holds raw loans with their label and split. All state is fitted on training rows.
+    """
+    target = bundle_dir or output_path(spark, f"bundle_{preset}")
+    table, state, _path = preprocess.fit_on_train(spark, split, preset)
+    preprocess.save_state(state, spark, target)
+    dictionary = _dictionary(split.where("split = 'train'").drop("split", LABEL), state.features)
+    return _save_trained(spark, table, _clip_table(spark, state.clip_limits), dictionary, target, {"preset": preset}), target
+
+
+def score_as_trained(loans: DataFrame, bundle_dir: str) -> DataFrame:
+    """All columns of raw ``loans`` that name them (key, label, split) and ``pd``, from a reloaded
+    bundle alone: loans are cleaned and encoded as its preset did in training."""
+    spark = loans.sparkSession
+    bundle, state = load_bundle(spark, bundle_dir), preprocess.load_state(spark, bundle_dir)
+    keep = tuple(c for c in ("split",) if c in loans.columns)
+    encoded = preprocess.transform(loans, state, keep)
+    return encoded.select(KEY, *keep, LABEL, sigmoid(TreeEnsemble(bundle.trees, bundle.features).margin()).alias("pd"))
+
+
+def build_bundle(spark: SparkSession, table_dir: str, bundle_dir: str | None = None) -> tuple[DataFrame, str]:
+    """Clean with state fitted on the training split, boost with early stopping, measure on
+    the test split and save a complete scoring bundle (trees, medians, clip limits, dictionary,
+    encoders, manifest). Returns the one-row report and the bundle folder."""
+    manifest, target = build_preset_bundle(spark, preprocess.split_book(spark, table_dir), "ordinal", bundle_dir)
+    sizes, test = manifest["split_sizes"], manifest["test_metrics"]
+    row = ("gbt", sizes["train"], sizes["validation"], sizes["test"], test["roc_auc"], test["pr_auc"])
+    return spark.createDataFrame([row], "model string, n_train bigint, n_validation bigint, n_test bigint, roc_auc double, pr_auc double"), target
 
 
 def train_and_bundle(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -215,6 +231,35 @@ def train_and_bundle(spark: SparkSession, table_dir: str) -> DataFrame:
     return report
 
 
+def compare_presets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Train on each cleaning preset with one split, save and reload a bundle of each, and rank
+    the presets by how well it scores the raw test loans."""
+    split = preprocess.split_book(spark, table_dir)
+    test, found = split.where("split = 'test'").drop(LABEL), []
+    for preset in preprocess.PRESETS:
+        _manifest, folder = build_preset_bundle(spark, split, preset)
+        q = _quality(materialise(score_as_trained(test, folder).select(F.col("pd").alias("p"), F.col(LABEL).alias("y")), "preset-scores"))
+        found.append((preset, q["n_pos"] + q["n_neg"], q["roc_auc"], q["average_precision"]))
+    found.sort(key=lambda r: (-(r[3] or 0.0), r[0]))
+    rows = [(*r, i + 1) for i, r in enumerate(found)]
+    return spark.createDataFrame(rows, "preset string, n_test bigint, roc_auc double, pr_auc double, rank int")
+
+
+def train_from_processed_table(spark: SparkSession, processed: str, loans: DataFrame, bundle_dir: str | None = None) -> tuple[DataFrame, str]:
+    """Train on the stored table ``processed`` (loan_id, features, is_default) without cleaning
+    loans again. ``loans`` only give the category shares of the bundle that is saved."""
+    table = sampling.stratified_split(spark.read.parquet(processed), KEY, LABEL, seed=SEED)
+    table = materialise(table, "processed_split")
+    target = bundle_dir or output_path(spark, "bundle")
+    features = [c for c in table.columns if c not in (KEY, "split", LABEL)]
+    clips = preprocess.clip_limits_frame(table.where("split = 'train'"), [c for c in preprocess.CLIP_COLUMNS if c in features])
+    manifest = _save_trained(spark, table, clips, _dictionary(loans, features), target, {"processed": processed})
+    sizes, test = manifest["split_sizes"], manifest["test_metrics"]
+    row = ("gbt", len(features), sizes["train"], sizes["validation"], sizes["test"], test["roc_auc"], test["pr_auc"], test["f1"])
+    schema = "model string, n_features bigint, n_train bigint, n_validation bigint, n_test bigint, roc_auc double, pr_auc double, f1 double"
+    return spark.createDataFrame([row], schema), target
+
+
 def retrain_and_score(spark: SparkSession, table_dir: str) -> DataFrame:
     """Train on the loan book, save the bundle, reload it and score all applications with it alone."""
     _report, folder = build_bundle(spark, table_dir)

@@ -16,6 +16,21 @@ from pyspark.sql import types as T
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 
+#: Columns of the loan book, in order.
+LOAN_BOOK_SCHEMA = """
+loan_id bigint, loan_amnt double, funded_amnt double, funded_amnt_inv double, term string, int_rate double,
+installment double, grade string, sub_grade string, emp_title string, emp_length string, home_ownership string,
+annual_inc double, verification_status string, issue_d string, loan_status string, purpose string, title string,
+desc string, zip_code string, addr_state string, dti double, dti_joint double, annual_inc_joint double,
+delinq_2yrs double, inq_last_6mths double, mths_since_last_delinq double, open_acc double, pub_rec double,
+revol_bal double, revol_util double, total_acc double, initial_list_status string, out_prncp double,
+out_prncp_inv double, total_pymnt double, total_pymnt_inv double, total_rec_prncp double, total_rec_int double,
+total_rec_late_fee double, recoveries double, collection_recovery_fee double, last_pymnt_d string,
+last_pymnt_amnt double, last_credit_pull_d string, policy_code double, application_type string, tot_cur_bal double,
+tot_hi_cred_lim double, num_sats double, pub_rec_bankruptcies double, tax_liens double, disbursement_method string,
+debt_settlement_flag string
+"""
+
 
 def table_path(table_dir: str, name: str) -> str:
     """Location of table ``name``: ``<dir>/<name>.parquet`` when present, else ``<dir>/<name>``."""

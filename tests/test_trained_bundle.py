@@ -1,15 +1,19 @@
 """A bundle trained here can be loaded and used, and training stops when its patience runs out."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from creditrisk.operators import applications as apps
 from creditrisk.operators.metrics import rank_metrics
-from creditrisk.operators.models import stop_round
+from creditrisk.operators.models import boost, stop_round, with_vector
 from creditrisk.operators.profiling import correlation_matrix
 from creditrisk.operators.trees import TreeEnsemble
+from creditrisk.plans import preprocess, training
 from creditrisk.plans.training import build_bundle
+from creditrisk.session import output_path
 from creditrisk.sources.bundle import BundleError, load_bundle
+from creditrisk.sources.sinks import materialise, write_parquet
 from creditrisk.sources.tables import applications, loan_book
 
 
@@ -20,6 +24,51 @@ def test_patience_ignores_what_comes_after_it(trained):
     assert stop_round(losses[:20], 30) == (3, None)
 
 
+@pytest.mark.parametrize("preset", preprocess.PRESETS)
+def test_reloaded_bundle_scores_as_before_saving(spark, sf_small, preset, monkeypatch):
+    monkeypatch.setattr(training, "_boosted", lambda data, features: boost(training._boosting_rows(data), features, "is_default", "weight", max_rounds=4))
+    loans = loan_book(spark, sf_small)
+    # One loan lacks every field that may be missing, another holds texts that training never sees.
+    bare = loans.limit(1).select(*[F.col(c) if c in ("loan_id", "loan_status") else F.lit(None).cast(loans.schema[c].dataType).alias(c) for c in loans.columns])
+    strange = loans.limit(1).withColumns({"grade": F.lit("Z"), "emp_title": F.lit("no such title"), "purpose": F.lit("?")})
+    more = bare.withColumn("loan_id", F.lit(-1)).unionByName(strange.withColumn("loan_id", F.lit(-2)))
+    split = materialise(preprocess.split_loans(loans).unionByName(preprocess.split_loans(more).withColumn("split", F.lit("test"))), "split")
+    prepared = {}
+    save = training._save_trained
+    monkeypatch.setattr(training, "_save_trained", lambda spark, table, *rest: prepared.update(table=table) or save(spark, table, *rest))
+    manifest, folder = training.build_preset_bundle(spark, split, preset)
+    assert manifest["preset"] == load_bundle(spark, folder).manifest["preset"] == preset
+    bundle = load_bundle(spark, folder)
+    margin = TreeEnsemble(bundle.trees, bundle.features).margin()
+    before = {r.loan_id: r.pd for r in prepared["table"].where("split = 'test'").select("loan_id", (1 / (1 + F.exp(-margin))).alias("pd")).collect()}
+    after = {r.loan_id: r.pd for r in training.score_as_trained(split.where("split = 'test'").drop("is_default"), folder).collect()}
+    assert after == before and {-1, -2} <= set(after) and len(set(after.values())) > 5
+
+
+def test_boosting_goes_on_where_it_was(spark):
+    rows = spark.range(3000).select("id", (F.rand(3) * 10).alias("a"), F.rand(4).alias("b")).withColumn("y", ((F.col("a") > 6) != (F.rand(5) < 0.2)).cast("double"))
+    rows = with_vector(rows, ["a", "b"]).withColumns({"w": F.lit(1.0), "split": F.when(F.col("id") % 3 == 0, "validation").otherwise("train")})
+    rows = materialise(rows, "rows")
+    found = boost(rows, ["a", "b"], "y", "w", step=0.5, depth=2, max_rounds=14, patience=3)
+    assert len(found.losses) == min(14, found.best + 3) and found.losses[found.best - 1] == min(found.losses)
+    margin = TreeEnsemble(found.nodes, ["a", "b"]).margin()
+    loss = rows.where("split = 'validation'").agg(F.avg(F.log1p(F.exp((1 - 2 * F.col("y")) * margin)))).first()[0]
+    assert loss == pytest.approx(found.losses[found.best - 1], rel=1e-9) and loss < 0.55
+
+
+def test_training_from_a_stored_table(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(training, "_boosted", lambda data, features: boost(training._boosting_rows(data), features, "is_default", "weight", max_rounds=3))
+    table, state = preprocess.processed_table(spark, sf_small, "research")
+    stored = write_parquet(table, output_path(spark, "processed"))
+    report, folder = training.train_from_processed_table(spark, stored, loan_book(spark, sf_small))
+    row, bundle = report.first(), load_bundle(spark, folder)
+    assert row.n_features == len(bundle.features) == len(state.features) - 1
+    assert row.n_train + row.n_validation + row.n_test == table.count()
+    assert bundle.manifest["test_metrics"]["f1"] == row.f1 and set(bundle.clip_limits) <= set(bundle.features)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        training.train_from_processed_table(spark, stored + "-missing", loan_book(spark, sf_small))
+
+
 def test_trained_bundle_scores_loans_and_applications(spark, sf_small):
     report, folder = build_bundle(spark, sf_small)
     row = report.first()
