@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,13 @@ def exact_quantiles(
     return _exact_quantiles(df, columns, probs, group_col, accuracy, ())[0]
 
 
+def share_bounds(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict:
+    """``{column: {share: value}}``: the smallest value of the column that at least this share of its
+    non-null values do not exceed. Exact, and always one of the values."""
+    flat = _exact_quantiles(df, columns, shares, None, DEFAULT_ACCURACY, (), interpolated=False)[0]
+    return {c: {s: flat[None, c, float(s)] for s in shares} for c in columns}
+
+
 def quantiles_with_aggregates(df: DataFrame, columns: Sequence[str], probs: Sequence[float], aggregates: Sequence[Column], accuracy: int = DEFAULT_ACCURACY):
     """``column_quantiles`` plus other aggregates over the same columns (as doubles), computed
     in the quantiles' first pass instead of a scan of their own. Returns the quantiles and
@@ -72,7 +80,7 @@ def quantiles_with_aggregates(df: DataFrame, columns: Sequence[str], probs: Sequ
     return out, row
 
 
-def _exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], group_col: str | None, accuracy: int, extra: Sequence[Column]):
+def _exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], group_col: str | None, accuracy: int, extra: Sequence[Column], interpolated: bool = True):
     columns = list(columns)
     probs = [float(p) for p in probs]
     if not columns or not probs:
@@ -100,7 +108,8 @@ def _exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
                 if n == 0:
                     result[(g, c, p)] = None
                     continue
-                h = (n - 1) * p
+                # As a fraction, since 0.7 x 10 is above 7 in floating point.
+                h = (n - 1) * p if interpolated else max(0, math.ceil(n * Fraction(p).limit_denominator(1_000_000)) - 1)
                 lo_rank = int(math.floor(h))
                 hi_rank = min(lo_rank + 1, n - 1) if h > lo_rank else lo_rank
                 if n <= accuracy:

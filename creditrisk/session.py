@@ -27,6 +27,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", os.environ.get("CREDITRISK_DRIVER_MEMORY", "16g"))
     )

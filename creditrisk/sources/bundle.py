@@ -8,6 +8,7 @@ made from (every employment title is an entry), so it stays a table, which scori
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 from dataclasses import dataclass, field
@@ -46,6 +47,13 @@ class Bundle:
     def position(self) -> dict:
         return {f: i for i, f in enumerate(self.features)}
 
+    def identity(self) -> str:
+        """A digest of all that scores depend on."""
+        shares = self.categories.table.agg(F.bit_xor(F.xxhash64("feature", "category", "freq")), F.count(F.lit(1))).first()
+        nodes = sorted(self.trees, key=lambda n: (n["tree_id"], n["node_id"]))
+        model = [self.features, self.medians, self.clip_limits, nodes, self.categories.mode_share, list(shares)]
+        return hashlib.sha256(json.dumps(model, sort_keys=True).encode()).hexdigest()
+
 
 def _missing(v) -> bool:
     return v is None or (isinstance(v, float) and math.isnan(v))
