@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 from creditrisk.functions.columns import emp_length_code, grade_code, string_map_literal, sub_grade_code
 from creditrisk.operators import stats
 
-# Dictionaries up to this many entries per column are inlined as map literals; larger ones
-# are joined (adaptive execution then splits a skewed hot value).
+# Most entries of a column's dictionary that are inlined as a map literal: all of a small one,
+# else the values that more than one in this many rows hold. The others are joined.
 MAP_LITERAL_LIMIT = 2_000
-# Larger dictionaries up to this many entries per column (tens of MB) are broadcast; beyond
-# it the lookup is a shuffle join, whose skewed partitions adaptive execution splits.
-BROADCAST_DICTIONARY_LIMIT = 1_000_000
 UNKNOWN = "Unknown"
 
 
@@ -128,37 +125,31 @@ def apply_dictionary(df: DataFrame, table: DataFrame, columns: Sequence[str], de
     """Replace each listed column by the ``code`` its value has in ``table`` (column, value, code).
 
     Values missing from the dictionary (and nulls) take ``default[column]``, else NULL. Small
-    dictionaries become map literals; larger ones are left-joined per column, broadcast up to
-    ``BROADCAST_DICTIONARY_LIMIT`` entries.
+    dictionaries become map literals. Of a larger one, whose codes are shares, the few frequent
+    values do; the rest is joined, and there no value holds many rows. Rows that need no join
+    get a key of their own from the first column, so they don't meet in one task either.
     """
     default = default or {}
     sizes = _dictionary_sizes(table)
-    small = [c for c in columns if sizes.get(c, 0) <= MAP_LITERAL_LIMIT]
-    large = [c for c in columns if c not in small]
-    literal_maps = {}
-    if small:
-        for r in table.where(F.col("column").isin(*small)).select("column", "value", "code").collect():
-            literal_maps.setdefault(r["column"], {})[r["value"]] = r["code"]
-    out = df
+    large = [c for c in columns if sizes.get(c, 0) > MAP_LITERAL_LIMIT]
+    frequent = F.col("code") > 1 / MAP_LITERAL_LIMIT
+    literal_maps: dict = {c: {} for c in columns}
+    for r in table.where(F.col("column").isin(*columns) & (~F.col("column").isin(*large) | frequent)).select("column", "value", "code").collect():
+        literal_maps[r["column"]][r["value"]] = r["code"]
+    inlined = {c: F.try_element_at(string_map_literal(m), _c(c)) if m else F.lit(None).cast("double") for c, m in literal_maps.items()}
+    out, own = df, F.xxhash64(_c(df.columns[0])).cast("string")
     for c in large:
-        lookup = table.where(F.col("column") == F.lit(c)).select(F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__code_{c}"))
-        if sizes[c] <= BROADCAST_DICTIONARY_LIMIT:
-            # Entry count checked above: every task holds the dictionary, the loans stay put.
-            lookup = F.broadcast(lookup)
-        out = out.join(lookup, _c(c) == F.col(f"__v_{c}"), "left").drop(f"__v_{c}")
+        rest = table.where((F.col("column") == F.lit(c)) & ~frequent).select(F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__code_{c}"))
+        out = out.withColumn(f"__known_{c}", inlined[c])
+        here = F.col(f"__known_{c}").isNotNull() | _c(c).isNull()
+        joined = out.join(rest, F.when(here, own).otherwise(_c(c)) == F.col(f"__v_{c}"), "left")
+        out = joined.withColumn(f"__code_{c}", F.when(here, F.col(f"__known_{c}")).otherwise(F.col(f"__code_{c}"))).drop(f"__v_{c}", f"__known_{c}")
     cols = []
     for name in df.columns:
-        if name in small:
-            mapping = literal_maps.get(name, {})
-            if mapping:
-                code = F.try_element_at(string_map_literal(mapping), _c(name))
-            else:
-                code = F.lit(None).cast("double")
-        elif name in large:
-            code = F.col(f"__code_{name}")
-        else:
+        if name not in literal_maps:
             cols.append(_c(name))
             continue
+        code = F.col(f"`__code_{name}`") if name in large else inlined[name]
         if default.get(name) is not None:
             code = F.coalesce(code, F.lit(float(default[name])))
         cols.append(code.cast("double").alias(name))

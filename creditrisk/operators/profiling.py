@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditrisk.operators import stats
-from creditrisk.operators.ranking import running_totals_by_value, segment_rows
+from creditrisk.operators.ranking import ordered_positions, segment_rows
 from creditrisk.sources.tables import NUMERIC_TYPES, numeric_columns, type_name
 
 
@@ -101,7 +101,7 @@ def sample_n(df: DataFrame, n: int, key: str = "loan_id", seed: int = 42, index_
 
     The same seed on the same table gives the same rows whatever the partitioning.
     """
-    return segment_rows(df, key, seed, [((), "sample", 0, int(n))], segment_col="_segment", index_col=index_col).drop("_segment")
+    return segment_rows(df, key, seed, [((), "sample", 0, int(n))], segment_col="_segment", index_col=index_col, sample=True).drop("_segment")
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -138,20 +138,8 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 
 def rank_by_count(counts: DataFrame, count_col: str, value_col: str, rank_col: str) -> DataFrame:
-    """Rank rows (one per distinct value) by count descending, ties by value ascending, from 1.
-
-    A row's rank is one plus the number of values with a larger count (a running total over
-    the table of distinct counts, which has at most about sqrt(2 x rows) entries) plus its
-    position among the values sharing its count (a window partitioned by the count).
-    """
-    per_count = counts.groupBy(F.col(count_col).alias("_n")).agg(F.count(F.lit(1)).alias("_k")).withColumn("_neg", -F.col("_n"))
-    above = running_totals_by_value(per_count, "_neg", ["_k"]).select("_n", F.col("_k_below").alias("_above"))
-    within = Window.partitionBy(count_col).orderBy(F.asc(value_col))
-    return (
-        counts.join(above, counts[count_col] == above["_n"], "inner")
-        .withColumn(rank_col, F.col("_above") + F.row_number().over(within))
-        .drop("_n", "_above")
-    )
+    """Rank rows (one per distinct value) by count descending, ties by value ascending, from 1."""
+    return ordered_positions(counts, [F.desc(count_col), F.asc(value_col)], rank_col)
 
 
 def top_values(df: DataFrame, column: str, k: int = 15) -> DataFrame:
@@ -425,7 +413,6 @@ def category_domain(df: DataFrame, features: Sequence[str], grade_col: str = "gr
     plain = (
         counts.where(F.col("column").isin(*features))
         .select(F.col("column").alias("feature"), F.lit(None).cast("string").alias("parent"), "value")
-        .withColumn("position", F.row_number().over(Window.partitionBy("feature").orderBy("value")).cast("int"))
     )
     grades = counts.where(F.col("column") == grade_col).select(F.col("value").alias("parent"))
     subs = counts.where(F.col("column") == sub_grade_col).select(F.col("value").alias("sub"))
@@ -438,10 +425,9 @@ def category_domain(df: DataFrame, features: Sequence[str], grade_col: str = "gr
     if unmatched:
         parts.append(subs.select(F.explode(F.array(*[F.lit(g) for g in unmatched])).alias("parent"), "sub"))
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    nested = both.select(F.lit(sub_grade_col).alias("feature"), "parent", F.col("sub").alias("value")).withColumn(
-        "position", F.row_number().over(Window.partitionBy("parent").orderBy("value")).cast("int")
-    )
-    return plain.unionByName(nested)
+    nested = both.select(F.lit(sub_grade_col).alias("feature"), "parent", F.col("sub").alias("value"))
+    placed = ordered_positions(plain.unionByName(nested), [F.asc("value")], "position", within=["feature", "parent"])
+    return placed.select("feature", "parent", "value", F.col("position").cast("int").alias("position"))
 
 
 def approx_medians(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:

@@ -23,7 +23,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditrisk.sources.sinks import materialise
+
 HASH_BUCKET_BITS = 12
+#: Finer buckets for samples: what is shuffled beyond the sample is one bucket.
+SAMPLE_BUCKET_BITS = 16
 COPY_CHUNK = 50_000
 VALUE_BUCKETS = 256
 
@@ -94,6 +98,52 @@ def _overlap(start: Column, count: Column, lo: Column, hi: Column) -> Column:
     return F.greatest(F.lit(0).cast("long"), F.least(start + count, hi) - F.greatest(start, lo))
 
 
+def _possible_rows(df: DataFrame, key: str, seed: int, cuts: Sequence[tuple[tuple, str, int, int]], strata: Sequence[str], bits: int) -> DataFrame:
+    """The rows of those hash buckets that the cuts can reach, filtered where they are read.
+
+    Counts per bucket, at most 2^bits for each stratum, say where the last wanted row lies.
+    """
+    bucket = F.shiftrightunsigned(seeded_hash(F.col(key), seed), 64 - bits).cast("int")
+    counts: dict[tuple, list] = {}
+    for row in df.groupBy(*strata, bucket.alias("_bucket")).count().collect():
+        counts.setdefault(tuple(row[s] for s in strata), []).append((row["_bucket"], row["count"]))
+    reached = F.lit(False)
+    for values, own in counts.items():
+        wanted = max((hi for stratum, _segment, _lo, hi in cuts if tuple(stratum) == values), default=0)
+        last, before = -1, 0
+        for at, count in sorted(own):
+            if before < wanted:
+                last = at
+            before += count
+        here = bucket <= last
+        for name, value in zip(strata, values, strict=True):
+            here = here & (F.col(name) == F.lit(value))
+        reached = reached | here
+    return df.where(reached)
+
+
+def ordered_positions(df: DataFrame, by: Sequence[Column], out: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add the position ``out`` of every row, from 1, in the order of ``by``, or within each group of columns.
+
+    Rows are dealt to tasks by ranges of that order and numbered there; the sizes of the ranges
+    before give the rest. Distinct rows spread evenly, however many share their first columns.
+    """
+    order = [*map(F.col, within), *by]
+    # Stored, so that counting and numbering see the same ranges.
+    ranged = materialise(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ordered-ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    sizes = ranged.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    placed = ranged.withColumn("_inside", inside).join(F.broadcast(sizes), "_range").withColumn(out, F.col("_before") + F.col("_inside"))
+    if not within:
+        return placed.drop("_range", "_before", "_inside")
+    # Structs compare equal where both sides are null.
+    placed = placed.withColumn("_group", F.struct(*within))
+    firsts = placed.groupBy("_group").agg((F.min(out) - 1).alias("_first"))
+    return placed.join(firsts, "_group").withColumn(out, F.col(out) - F.col("_first")).drop("_range", "_before", "_inside", "_group", "_first")
+
+
 def segment_rows(
     df: DataFrame,
     key: str,
@@ -102,6 +152,7 @@ def segment_rows(
     strata: Sequence[str] = (),
     segment_col: str = "segment",
     index_col: str | None = None,
+    sample: bool = False,
 ) -> DataFrame:
     """Cut each stratum's seeded-hash order into named segments and return every row once,
     with its segment.
@@ -109,9 +160,12 @@ def segment_rows(
     ``cuts`` lists ``(stratum values, segment, lo, hi)`` with row positions, hi exclusive; it
     holds a few entries per stratum and becomes literals. Rows outside every segment are left
     out, which is how exact-size samples are taken. Copies of a key are collapsed first and
-    regenerated at the end; ``index_col`` numbers rows within their segment from 0.
+    regenerated at the end; ``index_col`` numbers rows within their segment from 0. For a
+    ``sample``, rows that it can't hold are filtered before anything is shuffled.
     """
     strata = list(strata)
+    if sample:
+        df = _possible_rows(df, key, seed, cuts, strata, SAMPLE_BUCKET_BITS)
     collapsed = collapse_copies(df, key, "_m")
     placed = hash_positions(collapsed, key, seed, strata, weight_col="_m")
     start, m = F.col("_start"), F.col("_m")

@@ -65,7 +65,7 @@ def stratified_subsample(df: DataFrame, key: str, label: str, size: int, seed: i
     """A label-stratified sample of exactly ``size`` rows (all rows when fewer)."""
     quotas = subsample_quotas(label_counts(df, label), size)
     cuts = [((lab,), "sample", 0, q) for lab, q in quotas.items()]
-    return segment_rows(df, key, seed, cuts, strata=[label], segment_col="_sample").drop("_sample")
+    return segment_rows(df, key, seed, cuts, strata=[label], segment_col="_sample", sample=True).drop("_sample")
 
 
 def scale_pos_weight(counts: dict) -> float:

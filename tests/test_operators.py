@@ -217,3 +217,48 @@ def test_exact_quantiles_narrow_large_brackets(spark, monkeypatch):
         part = np.array([v for v, gg in rows if gg == g])
         for p in (0.25, 0.9):
             assert grouped[(g, "x", p)] == pytest.approx(float(np.quantile(part, p)), abs=1e-12)
+
+
+def test_dictionary_of_any_size(spark, monkeypatch):
+    # One value holds a third of the rows, many hold one, some are null or unseen.
+    monkeypatch.setattr(cleaning, "MAP_LITERAL_LIMIT", 10)
+    values = ["hot"] * 100 + [None] * 50 + ["warm"] * 40 + [f"v{i}" for i in range(100)] + [str(i) for i in range(10)]
+    df = spark.createDataFrame(list(enumerate(values)), "loan_id bigint, t string").withColumn("small", F.lit("x"))
+    table = cleaning.frequency_table(df, ["t", "small"])
+    more = df.unionByName(spark.createDataFrame([(-1, "unseen", "y")], "loan_id bigint, t string, small string"))
+    found = {r["loan_id"]: (r["t"], r["small"]) for r in cleaning.apply_dictionary(more.repartition(3), table, ["t", "small"], {"t": 0.5}).collect()}
+    n = len(values) - 50
+    for i, v in enumerate(values):
+        assert found[i] == (0.5 if v is None else pytest.approx(values.count(v) / n), 1.0), v
+    assert found[-1] == (0.5, None) and len(found) == len(values) + 1
+
+
+def test_samples_leave_other_rows_where_they_are(spark):
+    from creditrisk.operators import ranking
+
+    df = spark.range(0, 40_000).select(F.col("id").alias("loan_id"), (F.col("id") % 10 == 0).cast("int").alias("y")).unionByName(spark.createDataFrame([(7, 0)] * 30, "loan_id bigint, y int"))
+    whole = ranking.segment_rows(df, "loan_id", 42, [((), "s", 0, 500)], segment_col="s").drop("s")
+    assert sorted(profiling.sample_n(df, 500).collect()) == sorted(whole.collect())
+    cuts = [((0,), "s", 0, 300), ((1,), "s", 0, 40)]
+    left = ranking._possible_rows(df, "loan_id", 42, cuts, ["y"], 16)
+    assert 340 <= left.count() < 420
+    both = [ranking.segment_rows(df, "loan_id", 42, cuts, ["y"], "s", sample=s).collect() for s in (True, False)]
+    assert sorted(both[0]) == sorted(both[1]) and len(both[0]) == 340
+
+
+def test_positions_in_groups(spark):
+    rows = [(g, v) for g in ("a", "b", None) for v in range(50)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(6)
+    from creditrisk.operators.ranking import ordered_positions
+
+    assert {(r.g, r.v): r.at for r in ordered_positions(df, [F.desc("v")], "at", ["g"]).collect()} == {(g, v): 50 - v for g, v in rows}
+    assert sorted(r.at for r in ordered_positions(df, [F.asc("v"), F.asc("g")], "at").collect()) == list(range(1, 151))
+
+
+def test_choices_of_a_form(spark):
+    df = spark.createDataFrame([("A", "A2", "x"), ("A", "A1", "y"), ("B", "A1", None), ("C", "C1", "x")], "grade string, sub_grade string, t string")
+    found = {(r.feature, r.parent): [] for r in profiling.category_domain(df, ["t"]).collect()}
+    for r in sorted(profiling.category_domain(df, ["t"]).collect(), key=lambda r: r.position):
+        found[r.feature, r.parent].append(r.value)
+        assert r.position == len(found[r.feature, r.parent])
+    assert found == {("t", None): ["x", "y"], ("sub_grade", "A"): ["A1", "A2"], ("sub_grade", "B"): ["A1", "A2", "C1"], ("sub_grade", "C"): ["C1"]}
