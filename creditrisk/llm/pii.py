@@ -17,8 +17,10 @@ import hashlib
 import math
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +40,23 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 
 #: Longest span that the field considers, in atoms (words, numbers, single signs).
 MAX_ATOMS = 20
+#: Spans scored at once.
+SCORED_SPANS = 5_000
 #: What makes a passage worth scoring, and how many characters around it are read. Numbers
 #: written in short groups count from four groups on: "06 12 34 56 78", "93[.]18[.]44[.]27".
-TRIGGER = re.compile(r"[0-9]{3}|@|[(\[](?:at|dot)[)\]]|[0-9]{1,2}(?:[\W_]{1,3}[0-9]{1,2}){3}")
+TRIGGER = re.compile(r"[0-9]{3}|@|[(\[](?:at|dot)[)\]]|[0-9]{1,2}(?:[\W_]{1,3}[0-9]{1,2}){3}", re.I)
+#: Numbers that are no personal data: dates, times of day, lists of years, and rows of at least four
+#: numbers of three digits or six of two.
+PLAIN = re.compile(
+    r"(?<![0-9])(?<![0-9][-./])(?:"
+    r"(?:19|20)[0-9]{2}[-./](?:0?[1-9]|1[0-2])[-./](?:0?[1-9]|[12][0-9]|3[01])(?:T[0-9]{2})?"
+    r"|(?:0?[1-9]|[12][0-9]|3[01])[-./](?:0?[1-9]|[12][0-9]|3[01])[-./](?:(?:19|20)[0-9]{2}|[0-9]{2})"
+    r"|[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?"
+    r"|(?:19|20)[0-9]{2}(?:[\s,;/–-]{1,3}(?:19|20)[0-9]{2})+"
+    r"|[0-9]{3}(?:[\s,;]{1,3}[0-9]{3}){3,}"
+    r"|[0-9]{2}(?:[\s,;]{1,3}[0-9]{2}){5,}"
+    r")(?![-./]?[0-9])"
+)
 REACH = 48
 ATOM = re.compile(r"[^\W\d_]+|[0-9]+|\s+|[\W\d_]")
 EPOCHS = 45
@@ -81,8 +97,8 @@ def span_features(atoms: list[str], first: int, last: int) -> list[float]:
     digits = "".join(groups)
     signs = set(re.sub(r"[\w]+", "", span))
     words = re.findall(r"[^\W\d_]+", span)
-    at = span.count("@") + len(re.findall(r"[(\[]at[)\]]", span))
-    dot = re.search(r"(?:@|at[)\]]).*(?:\.|dot[)\]])", span) is not None
+    at = span.count("@") + len(re.findall(r"(?i)[(\[]at[)\]]", span))
+    dot = re.search(r"(?i)(?:@|at[)\]]).*(?:\.|dot[)\]])", span) is not None
     left, right = (atoms[first - 1] if first else " "), (atoms[last + 1] if last + 1 < len(atoms) else " ")
     n = len(digits)
     number = not words and n > 0
@@ -113,35 +129,58 @@ def span_features(atoms: list[str], first: int, last: int) -> list[float]:
     ]
 
 
-def candidates(atoms: list[str]) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Spans that begin and end like an entity, and their features."""
+def candidate_spans(atoms: list[str]) -> Iterator[tuple[int, int]]:
+    """Spans that begin and end like an entity and hold no plain numbers, by their first atom."""
     starts = [i for i, a in enumerate(atoms) if (a.isalnum() or a in "+(") and not (i and atoms[i - 1].isalnum())]
     ends = [i for i, a in enumerate(atoms) if a.isalnum() and not (i + 1 < len(atoms) and atoms[i + 1].isalnum())]
-    marks = np.cumsum([0, *(a[0] in "0123456789@" or a in ("at", "dot") for a in atoms)])
-    spans = [(i, j) for i in starts for j in ends if i <= j < i + MAX_ATOMS and marks[j + 1] - marks[i] and (j > i or len(atoms[i]) > 6)]
+    marks = np.cumsum([0, *(a[0] in "0123456789@" or a.lower() in ("at", "dot") for a in atoms)]).tolist()
+    edges = np.cumsum([0, *map(len, atoms)])
+    plain = np.zeros(len(atoms) + 1, np.int64)
+    for m in PLAIN.finditer("".join(atoms)):
+        plain[np.searchsorted(edges, m.start(), "right") : np.searchsorted(edges, m.end()) + 1] = 1
+    plain = np.cumsum(plain).tolist()  # up to and including the atom before
+    for i in starts:
+        for j in ends[bisect_left(ends, i) : bisect_left(ends, i + MAX_ATOMS)]:
+            if plain[j + 1] > plain[i]:
+                break
+            if marks[j + 1] - marks[i] and (j > i or len(atoms[i]) > 6):
+                yield i, j
+
+
+def candidates(atoms: list[str]) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """All candidate spans and their features."""
+    spans = list(candidate_spans(atoms))
     return spans, np.array([span_features(atoms, i, j) for i, j in spans], float)
 
 
-def best_spans(size: int, spans: list[tuple[int, int]], scores: np.ndarray) -> list[tuple[int, int, int]]:
-    """Highest-scoring set of spans that don't overlap: ``(first, last, kind)``. Atoms outside score 0."""
-    ending: dict[int, list[int]] = {}
-    for k, (_, last) in enumerate(spans):
-        ending.setdefault(last, []).append(k)
-    kinds = scores.argmax(axis=1).tolist() if len(spans) else []
-    tops = scores.max(axis=1).tolist() if len(spans) else []
-    total, back = [0.0] * (size + 1), [-1] * (size + 1)
-    for at in range(size):
-        total[at + 1] = total[at]
-        for k in ending.get(at, ()):
-            if (reached := total[spans[k][0]] + tops[k]) > total[at + 1]:
-                total[at + 1], back[at + 1] = reached, k
+def best_spans(atoms: list[str], weights: np.ndarray, block: int = SCORED_SPANS) -> list[tuple[int, int, int]]:
+    """Highest-scoring set of spans that don't overlap: ``(first, last, kind)``. Atoms outside score 0.
+
+    Spans come by their first atom, so the best total before it is known, and are scored a block
+    at a time: work and memory follow the number of atoms.
+    """
+    size, spans = len(atoms), candidate_spans(atoms)
+    total, back = [0.0] + [-math.inf] * size, [None] * (size + 1)
+    reached = 0
+    while own := list(islice(spans, block)):
+        scores = np.array([span_features(atoms, i, j) for i, j in own], float) @ weights
+        for (i, j), kind, score in zip(own, scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist(), strict=True):
+            while reached < i:
+                reached += 1
+                if total[reached - 1] >= total[reached]:
+                    total[reached], back[reached] = total[reached - 1], None
+            if total[i] + score > max(total[j + 1], total[i]):
+                total[j + 1], back[j + 1] = total[i] + score, (i, j, kind)
+    for at in range(reached + 1, size + 1):
+        if total[at - 1] >= total[at]:
+            total[at], back[at] = total[at - 1], None
     found, at = [], size
     while at:
-        if back[at] < 0:
+        if back[at] is None:
             at -= 1
         else:
-            found.append((*spans[back[at]], kinds[back[at]]))
-            at = spans[back[at]][0]
+            found.append(back[at])
+            at = back[at][0]
     return found[::-1]
 
 
@@ -258,9 +297,7 @@ def field_spans(text: str, weights: np.ndarray) -> list[Span]:
             end += 1
         atoms = ATOM.findall(text[start:end])
         at = np.concatenate(([start], start + np.cumsum(list(map(len, atoms))))).tolist()
-        spans, features = candidates(atoms)
-        if spans:
-            found += [(at[i], at[j + 1], KINDS[k]) for i, j, k in best_spans(len(atoms), spans, features @ weights)]
+        found += [(at[i], at[j + 1], KINDS[k]) for i, j, k in best_spans(atoms, weights)]
         done = end
     return found
 
@@ -280,7 +317,7 @@ def joined(spans: list[Span]) -> str:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per document: number of pattern spans of each kind, a digest of them, and all spans as text.
 
-    Offsets count code points. Null and empty texts have no spans.
+    Offsets count code points. Null and empty texts have no spans; repeated rows each give a row.
     """
     weights = train_field()
 
