@@ -18,7 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditrisk.llm.text import documents, mix
+from creditrisk.llm.text import documents, mix, parts
 from creditrisk.session import ship_package
 
 KMER_DOUBLINGS = 3  # k-mers of 2^3 characters
@@ -137,8 +137,13 @@ def neighbour_fingerprints(docs: DataFrame) -> DataFrame:
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns[:4]), strict=True))
-        done = []
+        def texts() -> Iterator[tuple]:
+            for batch in batches:
+                for part in parts(batch.column(3)):
+                    own = (c.slice(part.first, part.stop - part.first).to_pylist() for c in batch.columns[:3])
+                    yield from zip(*own, (text.decode("utf-8", "replace") for text in part.texts()), strict=True)
+
+        rows, done = texts(), []
         for row in _compare(rows):
             done.append(row)
             if len(done) == 2000:

@@ -293,14 +293,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     return packed.unionByName(whole)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece of each document goes: one row per piece. Repeated rows are packed as often as they occur."""
-    return pack_pieces(materialise(token_pieces(docs, tokenizer_dir, capacity), "token-pieces"), capacity)
+def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document goes: one row per piece. Repeated rows are packed as often as they occur.
+
+    ``with_ids`` adds each piece's token ids, which the packing itself doesn't move.
+    """
+    if not with_ids:
+        return pack_pieces(materialise(token_pieces(docs, tokenizer_dir, capacity), "token-pieces"), capacity)
+    numbered = token_pieces(docs, tokenizer_dir, capacity, with_ids=True).withColumn("piece_row", F.monotonically_increasing_id())
+    stored = materialise(numbered, "token-pieces")
+    return pack_pieces(stored.drop("ids"), capacity).join(stored.select("piece_row", "ids"), "piece_row").drop("piece_row")
 
 
 def packed_sequences(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY) -> DataFrame:
     """The sequences themselves: ``sequence_id`` and the token ``ids`` in place."""
-    placed = pack_pieces(materialise(token_pieces(docs, tokenizer_dir, capacity, with_ids=True), "token-pieces"), capacity)
+    placed = pack_documents(docs, tokenizer_dir, capacity, with_ids=True)
     in_place = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     return placed.groupBy("sequence_id").agg(F.flatten(F.transform(in_place, lambda p: p["ids"])).alias("ids"))
 

@@ -40,7 +40,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
     """Figures on a whole text; all are 0 for a text without words."""
     text = F.coalesce(text, F.lit(""))
     chars, words = F.char_length(text), F.regexp_count(text, F.lit(WORD))
-    share = lambda pattern: 1 - F.char_length(F.regexp_replace(text, pattern, "")) / F.greatest(chars, F.lit(1))
+    share = lambda pattern: (chars - F.char_length(F.regexp_replace(text, pattern, ""))) / F.greatest(chars, F.lit(1))
     per_word = lambda n: n / F.greatest(words, F.lit(1))
     return {
         "words": words.cast("double"),

@@ -27,6 +27,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from creditrisk.llm.components import connected_components
 from creditrisk.llm.text import Part, documents, free_name, parts, per_text
+from creditrisk.operators.joins import split_join
 from creditrisk.session import ship_package
 from creditrisk.sources.sinks import materialise
 
@@ -160,15 +161,17 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, segments: int
 
 def group_near_duplicates(fingerprinted: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS, block: int = BLOCK) -> DataFrame:
     """For rows of ``doc_id``, ``fp``: also ``component_id``, the smallest doc_id that near links reach,
-    and ``label``, the smallest fingerprint that they reach.
+    and ``label``, the smallest fingerprint that they reach. Give a stored table: it is read several times.
 
     A null doc_id is linked like any other, but never names a component that has another id.
     """
     distinct = fingerprinted.groupBy("fp").agg(F.min("doc_id").alias("first"))
     labels = connected_components(near_links(distinct.select("fp"), max_bits, segments, block), "a", "b")
     labelled = distinct.join(labels.withColumnRenamed("node", "fp"), "fp", "left").withColumn("label", F.coalesce("label", "fp"))
-    named = labelled.join(labelled.groupBy("label").agg(F.min("first").alias("component_id")), "label").select("fp", "component_id", "label")
-    return fingerprinted.join(named, "fp").select("doc_id", "fp", "component_id", "label")
+    labelled = materialise(labelled, "labelled-fingerprints")
+    # A component or a fingerprint may hold a third of the rows.
+    named = split_join(labelled, labelled.groupBy("label").agg(F.min("first").alias("component_id")), ["label"]).drop("first")
+    return split_join(fingerprinted, materialise(named, "named-fingerprints"), ["fp"]).select("doc_id", "fp", "component_id", "label")
 
 
 def near_duplicate_components(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -1,8 +1,9 @@
 """Reading document texts in tasks as byte arrays, a bounded part at a time.
 
 Operators that run numpy inside tasks get Arrow batches from Spark. A batch holds up to
-10,000 texts of any length, so each operator walks it in parts of a few hundred kilobytes:
-its working memory follows the part, or the single longest text, never the batch.
+10,000 texts of any length, so each operator walks it in parts of a few hundred kilobytes and
+a thousand texts at most: its working memory follows the part, or the single longest text,
+never the batch.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from creditrisk.session import ship_package
 from creditrisk.sources.tables import read_table
 
 PART_BYTES = 1 << 19
+PART_TEXTS = 1024
 _BYTES = np.arange(256)
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
@@ -40,8 +42,8 @@ class Part(NamedTuple):
         return (whole[a:b] for a, b in zip(offsets, offsets[1:], strict=False))
 
 
-def parts(column: pa.Array, max_bytes: int = PART_BYTES) -> Iterator[Part]:
-    """Split a text column into parts of about ``max_bytes``, at least one text each. Null is an empty text."""
+def parts(column: pa.Array, max_bytes: int = PART_BYTES, max_texts: int = PART_TEXTS) -> Iterator[Part]:
+    """Split a text column into parts of about ``max_bytes``, with 1 to ``max_texts`` texts each. Null is an empty text."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     _, offsets, data = column.buffers()
     if not len(column):
@@ -51,6 +53,7 @@ def parts(column: pa.Array, max_bytes: int = PART_BYTES) -> Iterator[Part]:
     first = 0
     while first < len(column):
         stop = max(first + 1, int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1)
+        stop = min(stop, first + max_texts)
         yield Part(first, stop, data[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first])
         first = stop
 

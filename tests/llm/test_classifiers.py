@@ -50,6 +50,22 @@ def test_quality(spark, tables):
     assert np.mean([r.predicted == labels[r.doc_id][1] for r in held]) > 0.97
 
 
+def test_quality_learns_from_texts_without_words(spark):
+    from creditrisk.llm.quality import fit_document_quality, score_quality, text_statistics
+
+    rng = random.Random(8)
+    docs = [(i, prose(rng, "en", 40).replace(" ", " &&& " if i % 2 else " ")) for i in range(300)] + [(1000 + i, t) for i, t in enumerate([None, "", " \n "] * 20)]
+    labels = [(i, int(i % 2 == 0)) for i, t in docs]
+    docs, labels = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int")
+    model = fit_document_quality(docs, labels)
+    figures = {r.doc_id: r for r in docs.select("doc_id", *[c.alias(n) for n, c in text_statistics(docs.text).items()]).collect()}
+    assert all(v == 0 for n, v in figures[1001].asDict().items() if n != "doc_id")
+    for r in score_quality(docs, model).collect():  # a plain evaluation of the rules
+        fits = lambda rule: all((figures[r.doc_id][n] <= v) == (sign == "<=") for n, sign, v in rule)
+        odds = model.intercept + sum(w for rule, w in model.rules if fits(rule))
+        assert r.score == pytest.approx(1 / (1 + np.exp(-odds)))
+
+
 def test_rules_are_whole_paths():
     forest = "  Tree 0 (weight 1.0):\n    If (feature 0 <= 2.0)\n     If (feature 1 <= 5.0)\n      Predict: 0.0\n     Else (feature 1 > 5.0)\n      Predict: 1.0\n    Else (feature 0 > 2.0)\n     Predict: 1.0\n"
     assert tree_rules(forest, ["a", "b"]) == [
