@@ -1,7 +1,8 @@
 """Prepares a document corpus for language-model training.
 
 Each stage takes the documents that the one before kept and returns documents with the same
-columns; the last one returns where each piece of text goes in the training sequences.
+columns; the last one returns the token ids of each piece of text and its place in the training
+sequences.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from creditrisk.llm.mixing import mix_documents
-from creditrisk.llm.packing import pack_documents
+from creditrisk.llm.packing import load_tokenizer, pack_documents
 from creditrisk.llm.pii import mask_personal_data
 from creditrisk.llm.repetition import drop_repetitive
 from creditrisk.llm.simhash import keep_one_of_each
@@ -40,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every piece of the tokenised documents in a sequence of 1024 tokens."""
-    return pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    """Places every piece of the tokenised documents, with its ids, in a sequence of 1024 tokens."""
+    return pack_documents(docs, os.environ["TOKENIZER_DIR"], with_ids=True)
 
 
 STAGES = [
@@ -54,7 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` of a table folder, each stage's result stored before the next."""
+    """All stages over the ``documents`` of a table folder, each stage's result stored before the next.
+
+    The vocabulary in TOKENIZER_DIR is read first, so that a missing one doesn't cost the other stages.
+    """
+    load_tokenizer(os.environ["TOKENIZER_DIR"])
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name.replace(" ", "-"))
