@@ -20,6 +20,14 @@ DEFAULT_STATUSES = (
     "Late (31-120 days)",
 )
 
+# Statuses of loans that are over, repaid or written off.
+FINISHED_STATUSES = (
+    "Charged Off",
+    "Does not meet the credit policy. Status:Charged Off",
+    "Does not meet the credit policy. Status:Fully Paid",
+    "Fully Paid",
+)
+
 # The wider rule also counts loans in grace period or 16-30 days late.
 BROAD_DEFAULT_STATUSES = DEFAULT_STATUSES + ("In Grace Period", "Late (16-30 days)")
 
@@ -95,6 +103,12 @@ def broad_default_flag(status: Column | str = "loan_status") -> Column:
     return _status_flag(F.col(status) if isinstance(status, str) else status, BROAD_DEFAULT_STATUSES)
 
 
+def issue_month(issued: Column) -> Column:
+    """First day of the month that a text like ``Dec-2018`` names; null for any other form."""
+    months = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+    return F.when(issued.rlike(rf"\A({months})-[0-9]{{4}}\z"), F.try_to_date(issued, "MMM-yyyy"))
+
+
 def income_to_loan_ratio(annual_inc: Column | str = "annual_inc", loan_amnt: Column | str = "loan_amnt") -> Column:
     a = F.col(annual_inc) if isinstance(annual_inc, str) else annual_inc
     b = F.col(loan_amnt) if isinstance(loan_amnt, str) else loan_amnt

@@ -46,6 +46,25 @@ def rank_metrics(df: DataFrame, score: Column | str, label: Column | str) -> dic
     return {"n_pos": int(round(p)), "n_neg": int(round(n)), "roc_auc": auc, "average_precision": ap}
 
 
+def roc_auc_by_group(df: DataFrame, score: str, label: str, group: str) -> dict:
+    """ROC-AUC (ties count half) of each group that has both labels, for a few dozen groups at most.
+
+    All groups share one pass in score order, each with its own pair of running totals.
+    """
+    groups = [r[0] for r in df.select(group).distinct().collect()]
+    own = {(i, y): F.count_if(F.col(group).eqNullSafe(F.lit(g)) & (F.col(label) == y)).cast("double").alias(f"_{y}_{i}") for i, g in enumerate(groups) for y in (0, 1)}
+    if not own:
+        return {}
+    counts = df.where(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("score")).agg(*own.values())
+    ranked = running_totals_by_value(counts, "score", [f"_{y}_{i}" for i, y in own])
+    sums = []
+    for i in range(len(groups)):
+        neg, pos = F.col(f"_0_{i}"), F.col(f"_1_{i}")
+        sums += [F.sum(neg).alias(f"n{i}"), F.sum(pos).alias(f"p{i}"), F.sum(pos * (F.col(f"_0_{i}_below") + neg / 2)).alias(f"won{i}")]
+    row = ranked.agg(*sums).first()
+    return {g: row[f"won{i}"] / (row[f"n{i}"] * row[f"p{i}"]) for i, g in enumerate(groups) if row[f"n{i}"] and row[f"p{i}"]}
+
+
 def confusion(df: DataFrame, predicted: Column, label: Column) -> dict:
     row = df.agg(
         F.count_if((predicted == 1) & (label == 1)).alias("tp"),

@@ -407,6 +407,29 @@ def correlated_pairs(matrix: DataFrame, column_order: Sequence[str], threshold:
     return matrix.sparkSession.createDataFrame(out, "rank int, feature_a string, feature_b string, corr double")
 
 
+def redundant_columns(df: DataFrame, columns: Sequence[str], threshold: float = 0.8) -> list[tuple]:
+    """(kept, repeats, corr) for each of ``columns``, judged in that order.
+
+    A column goes when it has one value only, or when its correlation with an earlier one that
+    stays exceeds ``threshold`` in absolute value. ``repeats`` names the strongest such column.
+    """
+    ends = df.agg(*[e for i, c in enumerate(columns) for e in (F.min(_c(c)).alias(f"lo{i}"), F.max(_c(c)).alias(f"hi{i}"))]).first()
+    corr = {(r["feature_a"], r["feature_b"]): r["corr"] or 0.0 for r in correlation_matrix(df, columns).collect()}
+    kept: list[str] = []
+    found = []
+    for i, c in enumerate(columns):
+        if ends[f"lo{i}"] == ends[f"hi{i}"]:
+            found.append((False, None, None))
+            continue
+        nearest = max(kept, key=lambda k: abs(corr[c, k]), default=None)
+        if nearest is not None and abs(corr[c, nearest]) > threshold:
+            found.append((False, nearest, corr[c, nearest]))
+        else:
+            kept.append(c)
+            found.append((True, None, None))
+    return found
+
+
 def category_domain(df: DataFrame, features: Sequence[str], grade_col: str = "grade", sub_grade_col: str = "sub_grade") -> DataFrame:
     """The choices a form offers: sorted distinct values per feature, and the sub-grades of each grade."""
     counts = stats.category_counts(df, list(dict.fromkeys([*features, grade_col, sub_grade_col])))

@@ -195,7 +195,7 @@ def value_buckets(df: DataFrame, value_col: str, buckets: int = VALUE_BUCKETS) -
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.agg(F.percentile_approx(F.col(value_col).cast("double"), probs, 10 * buckets).alias("q")).collect()[0]["q"] or []
     inner = sorted({float(e) for e in edges if e is not None and not math.isnan(e)})
-    return [-math.inf, *inner, math.inf]
+    return [-math.inf, *(inner or [0.0]), math.inf]
 
 
 def running_totals_by_value(df: DataFrame, value_col: str, sum_cols: Sequence[str], buckets: int = VALUE_BUCKETS) -> DataFrame:

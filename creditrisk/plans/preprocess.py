@@ -209,11 +209,12 @@ def split_book(spark: SparkSession, table_dir: str) -> DataFrame:
     return materialise(split_loans(loan_book(spark, table_dir)), "loans_split")
 
 
-def fit_on_train(spark: SparkSession, split: DataFrame, preset: str = "ordinal") -> tuple[DataFrame, PreprocessState, str]:
+def fit_on_train(spark: SparkSession, split: DataFrame, preset: str = "ordinal", keep: tuple = ("split",)) -> tuple[DataFrame, PreprocessState, str]:
     """Fit the pipeline on the training rows of ``split``, apply it to every row and write the
-    result. Returns the processed table (with ``split``), the state and its path."""
-    state = fit(split.where(F.col("split") == "train").drop("split"), preset)
-    out = write_parquet(transform(split, state, ("split",)), output_path(spark, f"loans_processed_{preset}_train_fit"))
+    result. Returns the processed table with the columns ``keep``, which aren't features, the
+    state and its path."""
+    state = fit(split.where(F.col("split") == "train").drop(*keep), preset)
+    out = write_parquet(transform(split, state, keep), output_path(spark, f"loans_processed_{preset}_train_fit"))
     return spark.read.parquet(out), state, out
 
 
@@ -286,6 +287,20 @@ def feature_medians(spark: SparkSession, table_dir: str) -> DataFrame:
     return feature_medians_frame(table, state.features)
 
 
+def prune_redundant_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which features of the ordinal preset stay when those that repeat an earlier one go.
+
+    The smaller processed table (key, kept features, label) is written beside the full one.
+    """
+    table, state = processed_table(spark, table_dir, "ordinal")
+    names = [f for f in state.features if f != LABEL]
+    found = profiling.redundant_columns(table, names)
+    kept = [f for f, (stays, _repeats, _r) in zip(names, found, strict=True) if stays]
+    write_parquet(table.select(KEY, *kept, LABEL), output_path(spark, "loans_processed_pruned"))
+    rows = [(i, f, *judged) for i, (f, judged) in enumerate(zip(names, found, strict=True))]
+    return spark.createDataFrame(rows, "position int, feature string, kept boolean, repeats string, r double")
+
+
 def clip_limits_frame(df: DataFrame, columns=CLIP_COLUMNS) -> DataFrame:
     cols = [c for c in columns if c in df.columns]
     filled = cleaning.apply_fill(df.select(*cols), cleaning.fit_medians(df, cols), cast="double")

@@ -84,19 +84,25 @@ def assemble_features(spark: SparkSession, table_dir: str) -> DataFrame:
     return apps.to_long(wide, bundle, "application_id")
 
 
+def with_probability(df: DataFrame, exprs: dict, bundle, keep: list) -> DataFrame:
+    """The columns ``keep`` and ``pd``, from the expressions that give each bundle feature over ``df``.
+
+    Features first, as columns: tree nodes then refer to a column instead of repeating each
+    feature's expression at every split on it.
+    """
+    index = {f: i for i, f in enumerate(bundle.features)}
+    features = df.select(*keep, *[exprs[f].alias(f"_f{i}") for f, i in index.items()])
+    margin = TreeEnsemble(bundle.trees, bundle.features).margin(lambda f: f"_f{index[f]}")
+    return features.select(*features.columns[: len(keep)], sigmoid(margin).alias("pd"))
+
+
 def score_frame(apps_df: DataFrame, bundle, threshold: float = DEFAULT_APPROVAL_THRESHOLD, keep: tuple = ()) -> DataFrame:
     """pd, expected loss, decision and risk class of every application, and any kept columns (no actions).
 
     Stateless per row, so it works unchanged on a streaming DataFrame.
     """
-    ensemble = TreeEnsemble(bundle.trees, bundle.features)
     apps_df, exprs = apps.feature_columns(apps_df, bundle, "application_id", from_applications=True)
-    # Features first, as columns: tree nodes then refer to a column instead of repeating
-    # each feature's expression at every split on it.
-    features = apps_df.select("application_id", *keep, F.col("loan_amnt").cast("double").alias("_amount"), *[exprs[f].alias(f"_f{i}") for i, f in enumerate(bundle.features)])
-    index = {f: i for i, f in enumerate(bundle.features)}
-    pd = sigmoid(ensemble.margin(lambda f: f"_f{index[f]}"))
-    scored = features.select("application_id", *keep, "_amount", pd.alias("pd"))
+    scored = with_probability(apps_df, exprs, bundle, ["application_id", *keep, F.col("loan_amnt").cast("double").alias("_amount")])
     return scored.select(
         "application_id",
         "pd",
@@ -185,13 +191,9 @@ def frequency_decode(spark: SparkSession, table_dir: str) -> DataFrame:
 def score_loans(df: DataFrame, bundle, key: str = "loan_id", keep: tuple = ()) -> DataFrame:
     """key, kept columns, is_default and pd for loans in USD (loan_book layout), scored with
     ``bundle``."""
-    ensemble = TreeEnsemble(bundle.trees, bundle.features)
     df, exprs = apps.feature_columns(df, bundle, key, from_applications=False)
-    index = {f: i for i, f in enumerate(bundle.features)}
-    features = df.select(
-        F.col(key).alias("loan_id"), *keep, default_flag("loan_status").alias("is_default"), *[exprs[f].alias(f"_f{i}") for i, f in enumerate(bundle.features)]
-    )
-    return features.select("loan_id", *keep, "is_default", sigmoid(ensemble.margin(lambda f: f"_f{index[f]}")).alias("pd"))
+    named = [F.col(key).alias("loan_id"), *keep, default_flag("loan_status").alias("is_default")]
+    return with_probability(df, exprs, bundle, named)
 
 
 def loan_scores(spark: SparkSession, table_dir: str) -> DataFrame:

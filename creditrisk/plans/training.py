@@ -20,8 +20,8 @@ from creditrisk.plans.scoring import score_frame
 from creditrisk.session import output_path
 from creditrisk.sources.bundle import load_bundle, save_bundle
 from creditrisk.sources.sinks import materialise, write_parquet
-from creditrisk.sources.tables import applications, string_columns
-from creditrisk.functions.columns import sigmoid
+from creditrisk.sources.tables import applications, loan_book, string_columns
+from creditrisk.functions.columns import default_flag, issue_month, sigmoid
 
 LABEL = "is_default"
 KEY = "loan_id"
@@ -245,6 +245,31 @@ def compare_presets(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "preset string, n_test bigint, roc_auc double, pr_auc double, rank int")
 
 
+def split_by_year(loans: DataFrame) -> DataFrame:
+    """Loans with a readable issue month ``issued_in``, their label and ``split``: the latest issue
+    year is for testing, the one before it for validation, older ones for training."""
+    dated = loans.withColumns({"issued_in": issue_month(F.col("issue_d")), LABEL: default_flag("loan_status")}).where("issued_in IS NOT NULL")
+    year = F.year("issued_in")
+    years = sorted((r[0] for r in dated.select(year).distinct().collect()), reverse=True)
+    if len(years) < 3:
+        raise ValueError(f"loans of three issue years are needed to train, validate and test; found {years}")
+    return dated.withColumn("split", F.when(year == years[0], "test").when(year == years[1], "validation").otherwise("train"))
+
+
+def out_of_time_validation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Train on older loans and test on the newest issue year, month by month."""
+    split = materialise(split_by_year(loan_book(spark, table_dir)), "loans_by_year")
+    table, state, _path = preprocess.fit_on_train(spark, split, "ordinal", keep=("split", "issued_in"))
+    features = [f for f in state.features if f != LABEL]
+    model = _boosted(models.with_vector(table, features), features)
+    pd = sigmoid(TreeEnsemble(model.nodes, features).margin()).alias("pd")
+    scored = materialise(table.where("split = 'test'").select("issued_in", LABEL, pd), "newest_year_scores")
+    auc = metrics.roc_auc_by_group(scored, "pd", LABEL, "issued_in")
+    months = scored.groupBy("issued_in").agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("default_rate"), F.avg("pd").alias("mean_pd")).collect()
+    rows = [(*r, auc.get(r["issued_in"])) for r in sorted(months)]
+    return spark.createDataFrame(rows, "issued_in date, n bigint, default_rate double, mean_pd double, roc_auc double")
+
+
 def train_from_processed_table(spark: SparkSession, processed: str, loans: DataFrame, bundle_dir: str | None = None) -> tuple[DataFrame, str]:
     """Train on the stored table ``processed`` (loan_id, features, is_default) without cleaning
     loans again. ``loans`` only give the category shares of the bundle that is saved."""
