@@ -7,20 +7,20 @@ where it becomes literals in the next projection.
 Exact quantiles
 ---------------
 Spark's ``percentile`` keeps every distinct value of a column in one buffer of the final
-task. Here an exact quantile takes three distributed passes instead:
+task. Here an exact quantile takes two distributed passes instead:
 
 1. ``percentile_approx`` (a mergeable sketch with rank error ``1 / accuracy``) gives, for
    each wanted probability p, two bracketing values: the approximate quantiles at
    ``p - d`` and ``p + d``. The exact answer lies between them.
 2. One pass counts, per quantile, the values below its bracket, inside it (about
-   ``2 d n`` rows) and equal to its bounds; each task counts its rows with numpy.
-3. The values strictly inside a bracket (and only those) are reduced per task to (value,
-   count) pairs, which a ``groupBy`` adds up; the value at rank ``floor((n-1) p)`` and its
-   neighbour are read from them and interpolated linearly.
+   ``2 d n`` rows) and equal to its bounds, and reduces those strictly inside to (value, count)
+   pairs; each task does so with numpy and a ``groupBy`` adds the results up. The value at
+   rank ``floor((n-1) p)`` and its neighbour are read from them and interpolated linearly.
 
 If a bracket misses its rank (checked from the counts) it is widened; if it holds more than
 ``MAX_BRACKET_ROWS`` rows, as on a very large table, a sketch over the bracket's rows only
-narrows it first. The driver thus holds at most ``MAX_BRACKET_ROWS`` pairs per quantile.
+narrows it before its values are read. The driver thus holds at most ``MAX_BRACKET_ROWS``
+pairs per quantile.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def share_bounds(df: DataFrame, columns: Sequence[str], shares: Sequence[float])
 
 
 def quantiles_with_aggregates(df: DataFrame, columns: Sequence[str], probs: Sequence[float], aggregates: Sequence[Column], accuracy: int = DEFAULT_ACCURACY):
-    """``column_quantiles`` plus other aggregates over the same columns (as doubles), computed
+    """``column_quantiles`` plus other aggregates over ``df`` (``columns`` as doubles), computed
     in the quantiles' first pass instead of a scan of their own. Returns the quantiles and
     the row of aggregate results."""
     flat, row = _exact_quantiles(df, columns, probs, None, accuracy, aggregates)
@@ -85,7 +85,8 @@ def _exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     probs = [float(p) for p in probs]
     if not columns or not probs:
         return {}, (df.agg(*extra).collect()[0] if extra else None)
-    base = df.select(*([group_col] if group_col else []), *[_col(c).cast("double").alias(c) for c in columns])
+    others = [_col(c) for c in df.columns if c not in columns and c != group_col] if extra else []
+    base = df.select(*([group_col] if group_col else []), *[_col(c).cast("double").alias(c) for c in columns], *others)
     width = 2.0 / accuracy
     # Pass 1: counts and approximate brackets for every column at once.
     bracket_probs = sorted({min(1.0, max(0.0, p + s * width)) for p in probs for s in (-1.0, 1.0)})
@@ -121,12 +122,14 @@ def _exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
                 pending.append((g, c, p, lo_rank, hi_rank, h - lo_rank, lower, upper, n))
 
     stuck: set = set()
-    for _attempt in range(8):
+    for attempt in range(8):
         if not pending:
             break
-        counted = _bracket_counts(base, group_col, pending)
+        # A bracket spans 2 widths of the ranks, and the sketch's error on either side.
+        small = [attempt == 0 and item[8] * 3 * width <= MAX_BRACKET_ROWS for item in pending]
+        counted = _read_brackets(base, group_col, pending, small)
         fetch, missed, narrow = [], [], []
-        for item, (below, inside, at_lower, at_upper) in zip(pending, counted):
+        for item, (below, inside, at_lower, at_upper, middle) in zip(pending, counted):
             g, c, p, lo_rank, hi_rank, frac, lower, upper, n = item
             r_lo, r_hi = lo_rank - below, hi_rank - below
             if r_lo < 0 or r_hi >= inside:
@@ -138,13 +141,16 @@ def _exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
             ends = _EndValues(lower, at_lower, upper, at_upper, inside)
             if ends.covers(r_lo) and ends.covers(r_hi):
                 result[(g, c, p)] = _interpolate(ends.value(r_lo), ends.value(r_hi), frac)
+            elif middle is not None:
+                values = ends.with_middle(middle)
+                result[(g, c, p)] = _interpolate(values[r_lo], values[r_hi], frac)
             elif ends.middle <= MAX_BRACKET_ROWS or (g, c, p) in stuck:
                 fetch.append((item, below, ends))
             else:
                 narrow.append((item, below, inside))
         if fetch:
-            middles = _bracket_values(base, group_col, [it for it, _, _ in fetch])
-            for (item, below, ends), middle in zip(fetch, middles):
+            read = _read_brackets(base, group_col, [it for it, _, _ in fetch], [True] * len(fetch))
+            for (item, below, ends), (*_counts, middle) in zip(fetch, read):
                 g, c, p, lo_rank, hi_rank, frac = item[:6]
                 values = ends.with_middle(middle)
                 result[(g, c, p)] = _interpolate(values[lo_rank - below], values[hi_rank - below], frac)
@@ -185,25 +191,22 @@ def _inside(item: tuple, group_col: str | None, open_ends: bool = False) -> Colu
     return cond
 
 
-def _bracket_counts(base: DataFrame, group_col: str | None, pending: list) -> list:
-    """For every pending quantile: the values below its bracket, inside it, and equal to each
-    of its two bounds.
+def _read_brackets(base: DataFrame, group_col: str | None, items: list, with_values: list) -> list:
+    """For every item: the values below its bracket, inside it, and equal to each of its two bounds;
+    then, where ``with_values`` says so, the values strictly inside as sorted (value, count) runs.
 
-    Each task counts its rows with vectorised comparisons (a few hundred counts over one
-    batch at a time) and emits one small row per quantile; a ``groupBy`` adds the partial
-    counts up. A very wide aggregate of ``count_if`` expressions would do the same work row
-    by row.
+    Each task compares one batch at a time with all brackets and emits four counts per bracket and
+    its distinct values, so a value repeated by a third of the rows stays one pair. The driver
+    receives at most ``MAX_BRACKET_ROWS`` pairs per bracket.
     """
-    specs = []
-    for item in pending:
-        g, c, _p, _lo, _hi, _frac, lower, upper, _n = item
-        specs.append((g, c, -math.inf if lower is None else float(lower), math.inf if upper is None else float(upper)))
-    columns = list(dict.fromkeys(c for _g, c, _l, _u in specs))
+    columns = list(dict.fromkeys(item[1] for item in items))
     col_index = {c: i for i, c in enumerate(columns)}
-    plan = [(g, col_index[c], lo, hi) for g, c, lo, hi in specs]
+    plan = []
+    for (g, c, _p, _lo, _hi, _frac, lower, upper, _n), wanted in zip(items, with_values, strict=True):
+        plan.append((g, col_index[c], -math.inf if lower is None else float(lower), math.inf if upper is None else float(upper), wanted))
     grouped = group_col is not None
 
-    def count(batches):
+    def read(batches):
         import numpy as np
         import pandas as pd
 
@@ -211,30 +214,37 @@ def _bracket_counts(base: DataFrame, group_col: str | None, pending: list) -> li
         for pdf in batches:
             values = pdf.iloc[:, 1 if grouped else 0 :].to_numpy(dtype="float64", na_value=np.nan)
             group = pdf.iloc[:, 0] if grouped else None
-            masks = {}
-            for j, (g, ci, lo, hi) in enumerate(plan):
+            masks: dict = {}
+            owners, keys, counts = [], [], []
+            for j, (g, ci, lo, hi, wanted) in enumerate(plan):
                 v = values[:, ci]
                 if grouped:
                     if g not in masks:
                         masks[g] = (group.isna() if g is None else (group == g)).to_numpy(dtype=bool, na_value=False)
                     v = v[masks[g]]
-                totals[j, 0] += np.count_nonzero(v < lo)
-                totals[j, 1] += np.count_nonzero((v >= lo) & (v <= hi))
-                totals[j, 2] += np.count_nonzero(v == lo)
-                totals[j, 3] += np.count_nonzero(v == hi)
-        yield pd.DataFrame(
-            {"item": np.arange(len(plan), dtype="int32"), "below": totals[:, 0], "inside": totals[:, 1], "at_lower": totals[:, 2], "at_upper": totals[:, 3]}
-        )
+                inside = v[(v >= lo) & (v <= hi)]
+                totals[j] += [np.count_nonzero(v < lo), inside.size, np.count_nonzero(inside == lo), np.count_nonzero(inside == hi)]
+                if wanted:
+                    found, n = np.unique(inside[(inside > lo) & (inside < hi)], return_counts=True)
+                    owners.append(np.full(found.size, j))
+                    keys.append(found)
+                    counts.append(n)
+            if owners:
+                pairs = {"item": np.concatenate(owners).astype("int32"), "count": np.int32(-1), "key": np.concatenate(keys), "k": np.concatenate(counts).astype("int64")}
+                yield pd.DataFrame(pairs)
+        item, count = np.indices(totals.shape, dtype="int32")
+        yield pd.DataFrame({"item": item.ravel(), "count": count.ravel(), "key": 0.0, "k": totals.ravel()})
 
     selected = base.select(*([group_col] if grouped else []), *[_col(c) for c in columns])
-    rows = (
-        selected.mapInPandas(count, "item int, below long, inside long, at_lower long, at_upper long")
-        .groupBy("item")
-        .agg(*[F.sum(x).alias(x) for x in ("below", "inside", "at_lower", "at_upper")])
-        .collect()
-    )
-    found = {r["item"]: (r["below"], r["inside"], r["at_lower"], r["at_upper"]) for r in rows}
-    return [found.get(j, (0, 0, 0, 0)) for j in range(len(pending))]
+    rows = selected.mapInPandas(read, "item int, count int, key double, k long").groupBy("item", "count", "key").agg(F.sum("k").alias("k")).collect()
+    counted = [[0, 0, 0, 0] for _ in items]
+    runs: list = [[] for _ in items]
+    for item, count, key, k in rows:
+        if count < 0:
+            runs[item].append((key, k))
+        else:
+            counted[item][count] = k
+    return [(*own, _RunLengthValues(sorted(found)) if wanted else None) for own, found, wanted in zip(counted, runs, with_values, strict=True)]
 
 
 class _EndValues:
@@ -260,47 +270,6 @@ class _EndValues:
         return _RunLengthValues(runs)
 
 
-def _bracket_values(base: DataFrame, group_col: str | None, items: list) -> list:
-    """The values strictly inside each bracket as sorted (value, count) runs.
-
-    Each task reduces the values inside the brackets to (value, count) pairs with numpy, and a
-    ``groupBy`` adds them up, so a value repeated by a third of the rows stays one pair and the
-    driver receives at most ``MAX_BRACKET_ROWS`` pairs per bracket.
-    """
-    columns = list(dict.fromkeys(item[1] for item in items))
-    col_index = {c: i for i, c in enumerate(columns)}
-    plan = []
-    for g, c, _p, _lo, _hi, _frac, lower, upper, _n in items:
-        plan.append((g, col_index[c], -math.inf if lower is None else float(lower), math.inf if upper is None else float(upper)))
-    grouped = group_col is not None
-
-    def pairs(batches):
-        import numpy as np
-        import pandas as pd
-
-        for pdf in batches:
-            values = pdf.iloc[:, 1 if grouped else 0 :].to_numpy(dtype="float64", na_value=np.nan)
-            group = pdf.iloc[:, 0] if grouped else None
-            parts = []
-            for j, (g, ci, lo, hi) in enumerate(plan):
-                v = values[:, ci]
-                if grouped:
-                    v = v[(group.isna() if g is None else (group == g)).to_numpy(dtype=bool, na_value=False)]
-                v = v[(v > lo) & (v < hi)]
-                if v.size:
-                    keys, counts = np.unique(v, return_counts=True)
-                    parts.append(pd.DataFrame({"item": np.full(keys.size, j, dtype="int32"), "key": keys, "k": counts.astype("int64")}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    selected = base.select(*([group_col] if grouped else []), *[_col(c) for c in columns])
-    rows = selected.mapInPandas(pairs, "item int, key double, k long").groupBy("item", "key").agg(F.sum("k").alias("k")).collect()
-    runs: dict = {}
-    for r in rows:
-        runs.setdefault(r["item"], []).append((r["key"], r["k"]))
-    return [_RunLengthValues(sorted(runs.get(j, []))) for j in range(len(items))]
-
-
 def _narrow(base: DataFrame, group_col: str | None, items: list, accuracy: int) -> list:
     """Shrink brackets that hold too many rows with a sketch of the values inside them.
 

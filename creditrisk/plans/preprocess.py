@@ -89,14 +89,17 @@ def fit(df: DataFrame, preset: str = "ordinal") -> PreprocessState:
     state = PreprocessState(preset=preset)
     stage = derive(df, preset)
     stage = stage.drop(*[c for c in LEAKAGE_COLUMNS if c in stage.columns])
-    n_rows, nulls = stats.null_counts(stage)
+    nums = numeric_columns(stage, exclude=(KEY,))
+    # Null counts come with the medians' first pass; medians of columns that then go are left unused.
+    missing = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"null{i}") for i, c in enumerate(stage.columns)]
+    middle, counted = stats.quantiles_with_aggregates(stage, nums, [0.5], [F.count(F.lit(1)).alias("rows"), *missing])
+    n_rows, nulls = counted["rows"], {c: counted[f"null{i}"] for i, c in enumerate(stage.columns)}
     sparse = [c for c in stage.columns if n_rows and nulls[c] / n_rows > 0.5 and c not in (KEY, LABEL)]
     state.dropped = [c for c in LEAKAGE_COLUMNS if c in df.columns] + sparse
     stage = stage.drop(*sparse)
 
-    nums = numeric_columns(stage, exclude=(KEY,))
     strs = string_columns(stage)
-    state.medians = cleaning.fit_medians(stage, nums)
+    state.medians = {c: middle[c][0.5] for c in nums if c not in sparse}
     # One counting pass over the text columns gives the modes and, with the null counts,
     # the shares after imputation.
     counts = materialise(stats.category_counts(stage, strs), "category_counts") if strs else None
