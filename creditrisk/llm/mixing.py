@@ -58,9 +58,41 @@ def weighted_targets(sizes: Mapping[str | None, int], weights: Sequence[int] = W
     return {s: float(t) for s, t in targets.items()}
 
 
+def linked_patterns(patterns: Mapping[Pattern, int]) -> list[dict[Pattern, int]]:
+    """Patterns in groups that share no source with each other."""
+    parent: dict[str | None, str | None] = {}
+
+    def top(source: str | None) -> str | None:
+        parent.setdefault(source, source)
+        while parent[source] != source:
+            parent[source] = source = parent[parent[source]]
+        return source
+
+    for pattern in patterns:
+        for source in pattern:
+            parent[top(source)] = top(pattern[0])
+    groups: dict[str | None, dict[Pattern, int]] = defaultdict(dict)
+    for pattern, words in patterns.items():
+        if pattern:
+            groups[top(pattern[0])][pattern] = words
+    return list(groups.values())
+
+
 def route_words(patterns: Mapping[Pattern, int], quotas: Mapping[str | None, int], repeats: int = MAX_REPEATS) -> dict[tuple[Pattern, int, str | None], int]:
     """Min-cost flow of words: ``(pattern, use, source) -> words``.
 
+    Each group of linked patterns has a flow of its own, so many sources that don't overlap cost
+    time in proportion to their number.
+    """
+    flows = {}
+    for group in linked_patterns(patterns):
+        flows |= _cheapest_flow(group, {s: quotas[s] for pattern in group for s in pattern if s in quotas}, repeats)
+    return flows
+
+
+def _cheapest_flow(patterns: Mapping[Pattern, int], quotas: Mapping[str | None, int], repeats: int) -> dict[tuple[Pattern, int, str | None], int]:
+    """The flow through one network.
+
     Use 0 is a pattern's first use and costs nothing, use k costs k a word. Each round
     augments a cheapest path in the residual graph, found by Bellman-Ford with a queue.
     """

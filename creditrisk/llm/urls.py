@@ -54,8 +54,19 @@ SITE_RULES = (
     site_rule("block", "net/es/"),
     site_rule("block", "net/fr/"),
 )
-#: Words in host names of link farms, shops for pills, gambling and adult sites.
-BLOCKED_HOST_WORDS = ("adult", "bet", "bets", "casino", "escort", "pills", "poker", "porn", "spam", "torrent", "viagra", "warez", "xxx")
+#: Words in host names of sites that hold no text worth training on, by kind.
+BLOCKED_HOST_WORDS = (
+    # adult
+    "adult", "camgirls", "erotic", "escort", "escorts", "hentai", "milf", "nudes", "porn", "porno", "sexcam", "xxx",
+    # gambling
+    "baccarat", "bet", "bets", "betting", "blackjack", "bookmaker", "casino", "casinos", "poker", "roulette", "sportsbook",
+    # pills
+    "cialis", "levitra", "phentermine", "pills", "tramadol", "viagra",
+    # pirated files
+    "keygen", "nulled", "torrent", "torrents", "warez",
+    # loan sharks and link farms
+    "backlinks", "linkfarm", "payday", "spam",
+)
 RULES = SITE_RULES + tuple(word_rule("block", w) for w in BLOCKED_HOST_WORDS)
 
 _ENTRY = "struct<word:string,name:string,verdict:string,pattern:string,site:boolean>"

@@ -1,5 +1,6 @@
 """Source mixing: targets, the flow on small graphs, and what is drawn."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -24,6 +25,29 @@ def test_flow_repeats_only_what_it_must():
     assert by_source == {"a": 19, "b": 12} and by_use == {0: 30, 1: 1}
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_flow_is_the_cheapest_of_all(seed):
+    rng = random.Random(seed)
+    patterns = {p: rng.randint(0, 3) for p in rng.sample([("a",), ("b",), ("a", "b"), (None,)], 3)}
+    quotas = {"a": rng.randint(0, 4), "b": rng.randint(0, 4), None: rng.randint(0, 4)}
+    arcs = [(p, use, s) for p in patterns for use in (0, 1) for s in p]
+    best = (0, 0)
+    for words in itertools.product(*[range(patterns[p] + 1) for p, _, _ in arcs]):
+        used, filled = Counter(), Counter()
+        for (p, use, s), n in zip(arcs, words, strict=True):
+            used[p, use] += n
+            filled[s] += n
+        if all(n <= patterns[p] for (p, _), n in used.items()) and all(n <= quotas[s] for s, n in filled.items()):
+            best = max(best, (sum(words), -sum(n for (_, use), n in used.items() if use)))
+    flows = route_words(patterns, quotas)
+    assert (sum(flows.values()), -sum(n for (_, use, _), n in flows.items() if use)) == best
+
+
+def test_many_separate_sources():
+    flows = route_words({(f"host{i}",): 10 for i in range(20_000)}, {f"host{i}": 15 for i in range(20_000)})
+    assert Counter((use, n) for (_, use, _), n in flows.items()) == {(0, 10): 20_000, (1, 5): 20_000}
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rng = random.Random(3)
