@@ -113,9 +113,13 @@ def score_frame(apps_df: DataFrame, bundle, threshold: float = DEFAULT_APPROVAL_
     )
 
 
-def score_applications(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Score every application with the stored bundle and write the scores as a table."""
-    bundle = load_bundle(spark, table_dir)
+def score_applications(spark: SparkSession, table_dir: str, bundle_dir: str | None = None) -> DataFrame:
+    """Score every application and write the scores as a table.
+
+    The bundle is the one beside the applications, or that in ``bundle_dir``, such as the one
+    published last.
+    """
+    bundle = load_bundle(spark, bundle_dir or table_dir)
     scores = score_frame(read_applications(spark, table_dir), bundle)
     path = write_parquet(scores, output_path(spark, "application_scores"))
     return spark.read.parquet(path)

@@ -9,7 +9,12 @@ boosting, balanced class weights for the baselines.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,12 +168,14 @@ def compare_models(spark: SparkSession, table_dir: str) -> DataFrame:
 NODE_SCHEMA = "tree_id int, node_id int, feature string, threshold double, left_child int, right_child int, missing_left boolean, value double, cover double"
 
 
-def _save_trained(spark: SparkSession, table: DataFrame, clips: DataFrame, dictionary: DataFrame, target: str, manifest: dict) -> dict:
+def _save_trained(
+    spark: SparkSession, table: DataFrame, clips: DataFrame, dictionary: DataFrame, target: str, manifest: dict, train: Callable | None = None
+) -> dict:
     """Boost on a stored table of features with ``split``, measure on its test rows and save the
-    bundle. Returns the manifest."""
+    bundle. Returns the manifest. ``train`` makes the model from rows and feature names; without it
+    the usual settings apply."""
     features = [c for c in table.columns if c not in (KEY, "split", LABEL)]
-    data = models.with_vector(table, features)
-    model = _boosted(data, features)
+    model = (train or _boosted)(models.with_vector(table, features), features)
     test = _tree_quality(model, features, table.where("split = 'test'"))
     sizes = {r["split"]: r["count"] for r in table.groupBy("split").count().collect()}
     medians = preprocess.feature_medians_frame(table.where("split = 'train'"), features)
@@ -193,16 +200,19 @@ def _clip_table(spark: SparkSession, limits: dict) -> DataFrame:
     return spark.createDataFrame([(c, lo, hi) for c, (lo, hi) in limits.items()], "feature string, lower double, upper double")
 
 
-def build_preset_bundle(spark: SparkSession, split: DataFrame, preset: str, bundle_dir: str | None = None) -> tuple[dict, str]:
+def build_preset_bundle(
+    spark: SparkSession, split: DataFrame, preset: str, bundle_dir: str | None = None, train: Callable | None = None
+) -> tuple[dict, str]:
     """Train on one preset and save a complete bundle, with the fitted cleaning and encoding.
 
     ``split`` holds raw loans with their label and split. All state is fitted on training rows.
+    ``train`` makes the model from prepared rows and their feature names, if not the usual settings.
     """
     target = bundle_dir or output_path(spark, f"bundle_{preset}")
     table, state, _path = preprocess.fit_on_train(spark, split, preset)
     preprocess.save_state(state, spark, target)
     dictionary = _dictionary(split.where("split = 'train'").drop("split", LABEL), state.features)
-    return _save_trained(spark, table, _clip_table(spark, state.clip_limits), dictionary, target, {"preset": preset}), target
+    return _save_trained(spark, table, _clip_table(spark, state.clip_limits), dictionary, target, {"preset": preset}, train), target
 
 
 def score_as_trained(loans: DataFrame, bundle_dir: str) -> DataFrame:
@@ -290,3 +300,86 @@ def retrain_and_score(spark: SparkSession, table_dir: str) -> DataFrame:
     _report, folder = build_bundle(spark, table_dir)
     scores = score_frame(applications(spark, table_dir), load_bundle(spark, folder))
     return spark.read.parquet(write_parquet(scores, output_path(spark, "retrained_scores")))
+
+
+@dataclass(frozen=True)
+class BoostSetting:
+    """Settings of a boosted model: the share of each tree that counts, its depth and its smallest leaf."""
+
+    rate: float = 0.05
+    depth: int = 5
+    leaf_rows: int = 20
+
+    def __str__(self) -> str:
+        return f"rate={self.rate}, depth={self.depth}, leaf_rows={self.leaf_rows}"
+
+
+#: The usual setting first, then shallower and slower-growing trees, since deep ones soon fit noise.
+BOOST_SETTINGS = (
+    BoostSetting(),
+    BoostSetting(depth=2),
+    BoostSetting(depth=3),
+    BoostSetting(depth=4, leaf_rows=100),
+    BoostSetting(rate=0.1, depth=2),
+    BoostSetting(rate=0.1, depth=3, leaf_rows=100),
+    BoostSetting(rate=0.2, depth=2),
+    BoostSetting(rate=0.2, depth=3, leaf_rows=100),
+)
+#: Models trained at a time. Small jobs of one model leave most of a cluster idle.
+TRIALS_AT_ONCE = 4
+
+
+@dataclass
+class Trial:
+    """A setting, the model trained with it, and how well that ranks the validation rows."""
+
+    setting: BoostSetting
+    model: models.Boosted
+    roc_auc: float | None
+    pr_auc: float | None
+
+
+def run_trials(data: DataFrame, features: list, settings: Sequence[BoostSetting], max_rounds: int = 300, patience: int = 30) -> list[Trial]:
+    """Train each setting on the training rows and measure it on the validation rows, several at a time."""
+    rows = _boosting_rows(data.where("split != 'test'"))
+
+    def one(setting: BoostSetting) -> Trial:
+        model = models.boost(
+            rows, features, LABEL, WEIGHT, step=setting.rate, depth=setting.depth, max_rounds=max_rounds, patience=patience, leaf_rows=setting.leaf_rows
+        )
+        q = _tree_quality(model, features, data.where("split = 'validation'"))
+        return Trial(setting, model, q["roc_auc"], q["average_precision"])
+
+    # Each thread needs its own copy of the session's local properties.
+    tasks = [inheritable_thread_target(data.sparkSession)(partial(one, setting)) for setting in settings]
+    with ThreadPool(min(TRIALS_AT_ONCE, len(tasks))) as pool:
+        return pool.map(lambda task: task(), tasks, chunksize=1)
+
+
+def best_trial(trials: Sequence[Trial]) -> int:
+    """The place of the trial with the highest average precision, the first of equal ones."""
+    return max(range(len(trials)), key=lambda i: (-1.0 if trials[i].pr_auc is None else trials[i].pr_auc, -i))
+
+
+def tune_boosting(spark: SparkSession, split: DataFrame, settings: Sequence[BoostSetting] = BOOST_SETTINGS, bundle_dir: str | None = None, **limits: int) -> tuple[DataFrame, str]:
+    """Try ``settings`` on loans with their label and split, and save a bundle of the best.
+
+    Returns one row per trial and the bundle's folder. Test rows only measure the model chosen.
+    ``limits`` are the ``max_rounds`` and ``patience`` of each trial.
+    """
+    trials: list[Trial] = []
+
+    def choose(data: DataFrame, features: list) -> models.Boosted:
+        trials.extend(run_trials(data, features, settings, **limits))
+        return trials[best_trial(trials)].model
+
+    manifest, folder = build_preset_bundle(spark, split, "ordinal", bundle_dir, choose)
+    best, test = best_trial(trials), manifest["test_metrics"]["pr_auc"]
+    rows = [(i + 1, str(t.setting), t.model.best, t.roc_auc, t.pr_auc, i == best, test if i == best else None) for i, t in enumerate(trials)]
+    return spark.createDataFrame(rows, "trial int, settings string, n_rounds int, roc_auc double, pr_auc double, chosen boolean, test_pr_auc double"), folder
+
+
+def tune_gbt(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Search for better settings of the boosted default model and save the winner's bundle; one row per trial."""
+    report, _folder = tune_boosting(spark, preprocess.split_book(spark, table_dir))
+    return report

@@ -8,6 +8,7 @@ made from (every employment title is an entry), so it stays a table, which scori
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import json
 import math
@@ -144,6 +145,25 @@ def save_bundle(
     return bundle_dir
 
 
+def publish_bundle(spark: SparkSession, registry: str, bundle_dir: str) -> None:
+    """Make ``bundle_dir`` the bundle in force in ``registry``, a table of all bundles published.
+
+    One row is added, so jobs that look it up meanwhile get either bundle whole, and publishing
+    an earlier folder again goes back to it.
+    """
+    now = datetime.datetime.now(datetime.timezone.utc)
+    write_parquet(spark.createDataFrame([(now, bundle_dir)], "published_at timestamp, folder string").coalesce(1), registry, mode="append")
+
+
+def published_bundle(spark: SparkSession, registry: str) -> str:
+    """The folder of the bundle published last."""
+    try:
+        folder = spark.read.parquet(registry).agg(F.max_by("folder", "published_at")).first()[0]
+    except AnalysisException as error:
+        raise BundleError(f"no bundle was published in {registry}") from error
+    return folder
+
+
 def integrity_violations(spark: SparkSession, bundle_dir: str, freq_tolerance: float = 1e-3) -> DataFrame:
     """Every violation of the bundle's consistency rules, one row each (table, problem, detail)."""
     schema = "table_name string, problem string, detail string"
