@@ -159,7 +159,7 @@ def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> tuple[
     for header, names in zip(headers, layouts, strict=True):
         own = body.where(F.col("of") == header).drop("of") if len(layouts) > 1 else body
         types = {f.name: f.dataType.simpleString() for f in schema.fields}
-        fields, reason = typed_fields(F.col("text"), [(n, types.get(n, "string")) for n in names])
+        own, fields, reason = typed_fields(own, [(n, types.get(n, "string")) for n in names])
         parsed = own.select("file", "text", reason.alias("reason"), *[fields[n].alias(f"v_{i}") if n in fields else F.lit(None).cast(types[n]).alias(f"v_{i}") for i, n in enumerate(schema.names)])
         rows = rows.unionByName(parsed.where("reason IS NULL").select(*[F.col(f"v_{i}").alias(n) for i, n in enumerate(schema.names)]))
         rejected.append(parsed.where("reason IS NOT NULL").select("file", "text", "reason"))

@@ -132,17 +132,20 @@ def _typed(raw: Column, data_type: str) -> tuple[Column, Column]:
     return typed, value.isNotNull() & typed.isNull()
 
 
-def typed_fields(text: Column, schema: Sequence[tuple[str, str]]) -> tuple[dict[str, Column], Column]:
-    """The typed fields of a record by name, and why the record is malformed (null if it isn't).
+def typed_fields(records: DataFrame, schema: Sequence[tuple[str, str]]) -> tuple[DataFrame, dict[str, Column], Column]:
+    """``records`` with the fields of their ``text``, each typed field by name, and why a record is
+    malformed (null if it isn't).
 
-    The parser only sees records with as many fields as the schema, however wide others are.
+    The parser only sees records with as many fields as the schema, however wide others are. A
+    generator splits them, since an expression would be parsed anew for each field that is read.
     """
-    n_fields = comma_count(text) + 1
-    raw = F.when(n_fields == len(schema), F.from_csv(text, ", ".join(f"f{i} string" for i in range(len(schema))), CSV_OPTIONS))
-    typed = {name: _typed(raw[f"f{i}"], data_type) for i, (name, data_type) in enumerate(schema)}
+    counted = records.withColumn("_count", comma_count(F.col("text")) + 1)
+    raw = F.when(F.col("_count") == len(schema), F.from_csv("text", ", ".join(f"_f{i} string" for i in range(len(schema))), CSV_OPTIONS))
+    split = counted.select("*", F.inline(F.array(raw)))
+    typed = {name: _typed(F.col(f"_f{i}"), data_type) for i, (name, data_type) in enumerate(schema)}
     unparsable = F.exists(F.array(*[failed for _, failed in typed.values()]), lambda failed: failed)
-    reason = F.when(n_fields != len(schema), F.concat(F.lit("field_count:"), n_fields.cast("string"))).when(unparsable, F.lit("unparsable_number"))
-    return {name: value for name, (value, _) in typed.items()}, reason
+    reason = F.when(F.col("_count") != len(schema), F.concat(F.lit("field_count:"), F.col("_count").cast("string"))).when(unparsable, F.lit("unparsable_number"))
+    return split, {name: value for name, (value, _) in typed.items()}, reason
 
 
 def parse(lines: DataFrame, numbered: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -153,7 +156,7 @@ def parse(lines: DataFrame, numbered: bool = True) -> tuple[DataFrame, DataFrame
     count only the first line is kept.
     """
     recs = records(lines, numbered).where(F.col("record_no") > 0)
-    fields, reason = typed_fields(F.col("text"), EXTRACT_SCHEMA)
+    recs, fields, reason = typed_fields(recs, EXTRACT_SCHEMA)
     counted = F.when(F.col("n_fields") == 0, F.lit("unmatched_quote")).otherwise(F.concat(F.lit("field_count:"), F.col("n_fields").cast("string")))
     reason = F.when(F.col("n_fields") != len(EXTRACT_SCHEMA), counted).otherwise(reason)
     typed = [value.alias("loan_id" if name == "id" else name) for name, value in fields.items()]

@@ -75,3 +75,14 @@ def test_malformed_records_are_rejected(spark, small_splits, tmp_path):
     (tmp_path / "other.csv").write_text("a,b\n1,2\n")
     with pytest.raises(HeaderError):
         read_csv_files(spark, str(tmp_path), schema)
+
+
+def test_each_record_is_split_once(spark, tmp_path, capsys):
+    from pyspark.sql.types import StructType
+
+    write(tmp_path, "a.csv", made_up_rows(2, 20))
+    found, rejected = read_csv_files(spark, str(tmp_path), StructType.fromDDL(SCHEMA))
+    for read in (found, rejected):
+        capsys.readouterr()
+        read.explain()
+        assert capsys.readouterr().out.count("from_csv(") == 1
