@@ -56,6 +56,29 @@ def test_boosting_goes_on_where_it_was(spark):
     assert loss == pytest.approx(found.losses[found.best - 1], rel=1e-9) and loss < 0.55
 
 
+def test_trees_split_where_the_loss_falls_most(spark):
+    """One tree against a search over all places to split, and few jobs a round."""
+    data = [(i, float(i % 7), float(i * 37 % 50), float((i % 7 > 4) != (i % 11 == 0)), 1.0 + i % 3) for i in range(600)]
+    rows = with_vector(spark.createDataFrame(data, "id int, a double, b double, y double, w double"), ["a", "b"])
+    rows = materialise(rows.withColumn("split", F.when(F.col("id") % 5 == 0, "validation").otherwise("train")), "rows")
+    spark.sparkContext.setJobGroup("boosting", "")
+    found = boost(rows, ["a", "b"], "y", "w", depth=1, max_rounds=5, patience=9)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    train = [r for r in data if r[0] % 5]
+
+    def gain(column, cut):
+        sides = [[r for r in train if (r[column] <= cut) == left] for left in (True, False)]
+        return sum(sum(r[4] * (r[3] - 0.5) for r in side) ** 2 / sum(r[4] / 4 for r in side) for side in sides if side)
+
+    root, left, right = found.nodes[:3]
+    best = max(((c, v + 0.5) for c, top in ((1, 6), (2, 49)) for v in range(top)), key=lambda place: gain(*place))
+    assert (root["feature"], root["threshold"]) == ("ab"[best[0] - 1], best[1]) == ("a", 4.5)
+    for node, side in ((left, [r for r in train if r[1] < 4.5]), (right, [r for r in train if r[1] > 4.5])):
+        assert node["value"] == pytest.approx(sum(r[4] * (r[3] - 0.5) for r in side) / sum(r[4] / 4 for r in side))
+    assert jobs <= 15 + 3 * 5
+
+
 def test_training_from_a_stored_table(spark, sf_small, monkeypatch):
     monkeypatch.setattr(training, "_boosted", lambda data, features: boost(training._boosting_rows(data), features, "is_default", "weight", max_rounds=3))
     table, state = preprocess.processed_table(spark, sf_small, "research")
