@@ -8,6 +8,7 @@ import pytest
 from creditrisk.operators import cleaning
 from creditrisk.plans import preprocess as prep
 from creditrisk.sources.tables import loan_book
+from creditrisk.sources.tables import read_table
 
 
 def _mode(series: pd.Series) -> str:
@@ -41,3 +42,18 @@ def test_frequency_shares_after_imputation(spark, data_root, folder):
         expected = first[c].fillna(state.modes[c]).map(shares)
         got = out[c].groupby(level=0).first()
         assert got.loc[expected.index].to_numpy() == pytest.approx(expected.to_numpy()), c
+
+
+def test_reading_tables_keeps_wide_methods_compiled(spark, tmp_path):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    spark.range(3).write.parquet(str(tmp_path / "numbers.parquet"))
+    try:
+        spark.conf.unset(limit)
+        assert read_table(spark, str(tmp_path), "numbers").count() == 3
+        assert spark.conf.get(limit) == "8000"
+        spark.conf.set(limit, "5000")
+        read_table(spark, str(tmp_path), "numbers")
+        assert spark.conf.get(limit) == "5000"
+    finally:
+        spark.conf.set(limit, before)
