@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from creditrisk.operators import applications as apps
 from creditrisk.operators.metrics import rank_metrics
-from creditrisk.operators.models import boost, stop_round, with_vector
+from creditrisk.operators.models import BoostSetting, boost, boost_together, stop_round, with_vector
 from creditrisk.operators.profiling import correlation_matrix
 from creditrisk.operators.trees import TreeEnsemble
 from creditrisk.plans import preprocess, training
@@ -118,3 +118,31 @@ def test_correlation_of_large_numbers(spark):
     df = spark.range(1000).select((F.col("id") + 1.6e9).alias("a"), F.col("id").cast("double").alias("b"), F.lit(7e9).alias("c"))
     got = {(r.feature_a, r.feature_b): r["corr"] for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
     assert got["a", "b"] == pytest.approx(1.0) and got["a", "c"] is None
+
+
+def test_models_grown_together_equal_models_grown_alone(spark):
+    # The features with few values share a code; the third has more values than bins.
+    rows = spark.range(4000).selectExpr(
+        "CAST(id % 7 AS DOUBLE) AS a", "CAST(id % 3 AS DOUBLE) AS b", "CAST(id * 37 % 1009 AS DOUBLE) AS c", "CAST(id % 2 AS DOUBLE) AS d",
+        "CAST(id % 7 > 3 AND id * 37 % 1009 > 400 OR id % 11 = 0 AS DOUBLE) AS y", "1.0D AS w", "IF(id % 5 = 0, 'validation', 'train') AS split",
+    )
+    features = ["a", "b", "c", "d"]
+    rows = with_vector(rows, features)
+    settings = [BoostSetting(0.3, 2), BoostSetting(0.5, 3, 50)]
+    together = boost_together(rows, features, "y", "w", settings, max_rounds=4)
+    for setting, found in zip(settings, together, strict=True):
+        alone = boost(rows, features, "y", "w", step=setting.rate, depth=setting.depth, leaf_rows=setting.leaf_rows, max_rounds=4)
+        assert found.losses == pytest.approx(alone.losses) and found.best == alone.best
+        assert [(n["feature"], n["threshold"]) for n in found.nodes] == [(n["feature"], n["threshold"]) for n in alone.nodes]
+
+
+def test_one_job_a_level_serves_all_models(spark):
+    rows = with_vector(spark.range(400).selectExpr("CAST(id % 7 AS DOUBLE) AS a", "CAST(id % 7 > 3 AS DOUBLE) AS y", "1.0D AS w", "IF(id % 5 = 0, 'validation', 'train') AS split"), ["a"])
+
+    def jobs(models: int) -> int:
+        group = f"models-{models}"
+        spark.sparkContext.setJobGroup(group, "boosting")
+        boost_together(rows, ["a"], "y", "w", [BoostSetting(depth=2)] * models, max_rounds=3)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(3) == jobs(1)

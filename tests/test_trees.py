@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditrisk.functions.columns import sigmoid
+from creditrisk.operators import trees
 from creditrisk.operators.applications import assemble
 from creditrisk.operators.trees import TreeEnsemble, explain, shap_values
 from creditrisk.sources.bundle import load_bundle
@@ -106,3 +107,12 @@ def test_top_factors_and_waterfall(spark, sf_small):
     assert all((r["direction"] == "Increases Risk") == (r["contribution"] >= 0) for r in top)
     steps = explain(wide, ens, "application_id", mode="waterfall").collect()
     assert all(r["end_value"] == pytest.approx(r["start_value"] + r["contribution"]) for r in steps)
+
+
+def test_large_ensembles_score_as_compiled_ones(spark, monkeypatch):
+    values = [None, float("nan"), 0.0, 1.0, 2.0, 3.0]
+    rows = spark.createDataFrame(list(itertools.product(values, repeat=3)), "a double, b double, c double")
+    ensemble = TreeEnsemble(NODES, ["a", "b", "c"])
+    compiled = [r[0] for r in rows.select(ensemble.margin()).collect()]
+    monkeypatch.setattr(trees, "COMPILED_NODES", 3)
+    assert "CASE" not in str(ensemble.margin()) and [r[0] for r in rows.select(ensemble.margin()).collect()] == compiled
