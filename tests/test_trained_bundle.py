@@ -121,7 +121,7 @@ def test_correlation_of_large_numbers(spark):
 
 
 def test_models_grown_together_equal_models_grown_alone(spark):
-    # The features with few values share a code; the third has more values than bins.
+    # The third feature has more values than bins.
     rows = spark.range(4000).selectExpr(
         "CAST(id % 7 AS DOUBLE) AS a", "CAST(id % 3 AS DOUBLE) AS b", "CAST(id * 37 % 1009 AS DOUBLE) AS c", "CAST(id % 2 AS DOUBLE) AS d",
         "CAST(id % 7 > 3 AND id * 37 % 1009 > 400 OR id % 11 = 0 AS DOUBLE) AS y", "1.0D AS w", "IF(id % 5 = 0, 'validation', 'train') AS split",
