@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditrisk.functions.columns import sigmoid
-from creditrisk.operators import trees
+from creditrisk.operators import boosting, trees
 from creditrisk.operators.applications import assemble
 from creditrisk.operators.trees import TreeEnsemble, explain, shap_values
 from creditrisk.sources.bundle import load_bundle
@@ -116,3 +116,43 @@ def test_large_ensembles_score_as_compiled_ones(spark, monkeypatch):
     compiled = [r[0] for r in rows.select(ensemble.margin()).collect()]
     monkeypatch.setattr(trees, "COMPILED_NODES", 3)
     assert "CASE" not in str(ensemble.margin()) and [r[0] for r in rows.select(ensemble.margin()).collect()] == compiled
+
+
+def test_sums_of_a_level_are_read_once_and_exact():
+    """Trees don't depend on how rows are dealt out, and only the smaller of two siblings is added up."""
+    rng = np.random.default_rng(7)
+    layout = boosting.Layout([64, 5, 3, 40])
+    bins = [rng.integers(0, size, 3000) for size in layout.sizes]
+    codes = np.zeros((len(layout.codes), 3000), np.uint16)
+    for feature, own in enumerate(bins):
+        code, step = layout.place[feature]
+        codes[code] += (own * step).astype(np.uint16)
+    y = ((bins[0] > 20) != (rng.random(3000) < 0.3)).astype(np.int8)
+    block = boosting.Block(codes, y, rng.random(3000) + 0.5, rng.normal(size=(1, 3000)))
+    unit = boosting.exact_unit(block.weight.sum())
+    read = []
+
+    class Rows:
+        """Blocks of rows in this process, instead of a cluster's."""
+
+        def __init__(self, order, parts):
+            self.blocks = [boosting.Block(codes[:, p], y[p], block.weight[p], block.margin[:, p]) for p in np.array_split(order, parts)]
+
+        def mapPartitions(self, add_up):
+            self.found = [pair for own in self.blocks for pair in add_up(iter([own]))]
+            read.append(sum(sums[0, :, :64].sum() for _model, sums in self.found))
+            return self
+
+        def getNumPartitions(self):
+            return len(self.blocks)
+
+        def collect(self):
+            return self.found
+
+    whole = boosting.grow_trees(Rows(np.arange(3000), 1), layout, {0: (4, 20)}, unit)
+    assert read[0] == 3000 and all(rows <= 1500 for rows in read[1:]) and len(read) == 4
+    assert boosting.grow_trees(Rows(rng.permutation(3000), 7), layout, {0: (4, 20)}, unit) == whole
+    curve, slope = block.derivatives(0, np.arange(3000), unit)
+    for leaf, rows in boosting._rows_reached(codes, layout, whole[0]).items():
+        node = whole[0][leaf]
+        assert (node.rows, node.curve, node.slope) == (len(rows), curve[rows].sum(), slope[rows].sum())
