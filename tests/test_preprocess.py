@@ -4,8 +4,12 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from creditrisk.functions.columns import string_lookup
 from creditrisk.operators import cleaning
+from creditrisk.operators.cleaning import apply_dictionary, frequency_table
+from creditrisk.operators.profiling import code_variances, variances
 from creditrisk.plans import preprocess as prep
 from creditrisk.sources.tables import loan_book
 from creditrisk.sources.tables import read_table
@@ -57,3 +61,22 @@ def test_reading_tables_keeps_wide_methods_compiled(spark, tmp_path):
         assert spark.conf.get(limit) == "5000"
     finally:
         spark.conf.set(limit, before)
+
+
+def test_lookups_in_a_large_dictionary_go_by_checksum(spark):
+    codes = {f"é{i}": float(i) for i in range(1500)} | {"": 7.5}
+    keys = spark.createDataFrame([(k,) for k in [*codes, None, "é", "é1500"]], "k string")
+    found = string_lookup(codes, F.col("k"))
+    assert {r.k: r.v for r in keys.select("k", found.alias("v")).collect()} == codes | {None: None, "é": None, "é1500": None}
+    plan = keys.select(found.alias("v"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan and "crc32" in plan
+
+
+def test_variances_of_codes_from_their_counts(spark):
+    rows = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "y"), ("a", "y"), ("c", "y")], "p string, q string")
+    table = frequency_table(rows, ["p", "q"])
+    encoded = apply_dictionary(rows, table, ["p", "q"])
+    for sample in (True, False):
+        assert code_variances(table, ["p", "q"], sample) == pytest.approx(variances(encoded, ["p", "q"], sample))
+    one = frequency_table(rows.limit(1), ["p"])
+    assert code_variances(one, ["p"], True) == {"p": None} and code_variances(one, ["p"], False) == {"p": 0.0}
