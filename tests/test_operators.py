@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditrisk.functions import columns as fc
+from creditrisk.operators import stats
 from creditrisk.operators import cleaning, metrics, profiling, sampling, stats
 
 
@@ -262,3 +263,14 @@ def test_choices_of_a_form(spark):
         found[r.feature, r.parent].append(r.value)
         assert r.position == len(found[r.feature, r.parent])
     assert found == {("t", None): ["x", "y"], ("sub_grade", "A"): ["A1", "A2"], ("sub_grade", "B"): ["A1", "A2", "C1"], ("sub_grade", "C"): ["C1"]}
+
+
+def test_approximate_quantiles_keep_their_accuracy(spark, monkeypatch):
+    monkeypatch.setattr(stats, "SORTED_ROWS", 7_000)
+    df = spark.range(40_000).selectExpr("CAST(id * 7919 % 40009 AS DOUBLE) AS a", "IF(id % 4 = 0, NULL, id % 3) AS b", "CAST(NULL AS DOUBLE) AS c")
+    found = stats.approximate_quantiles(df, ["a", "b", "c"], [0.0, 0.25, 0.5, 1.0], accuracy=500)
+    ordered = sorted(r.a for r in df.select("a").collect())
+    for rank, value in zip((0, 9_999, 19_999, 39_999), found["a"], strict=True):
+        assert ordered[max(0, rank - 80)] <= value <= ordered[min(39_999, rank + 80)]
+    assert (found["a"][0], found["a"][-1]) == (ordered[0], ordered[-1])
+    assert found["b"] == [0.0, 0.0, 1.0, 2.0] and found["c"] == []
