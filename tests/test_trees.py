@@ -156,3 +156,11 @@ def test_sums_of_a_level_are_read_once_and_exact():
     for leaf, rows in boosting._rows_reached(codes, layout, whole[0]).items():
         node = whole[0][leaf]
         assert (node.rows, node.curve, node.slope) == (len(rows), curve[rows].sum(), slope[rows].sum())
+
+
+def test_binned_rows_are_spread_over_all_tasks(spark):
+    rows = spark.range(0, 400_000, 1, 1).selectExpr("CAST(id % 2 AS DOUBLE) AS y", "1.0D AS w", "CAST(id % 9 AS DOUBLE) AS a", "IF(id % 5 = 0, NULL, 1.0D) AS b")
+    edges = boosting.bin_edges(rows, ["a", "b"])
+    layout = boosting.Layout([len(own) + 1 for own in edges])
+    held = boosting.binned(rows, edges, layout, 1, 4).mapPartitions(lambda own: [sum(len(block.y) for block in own)]).collect()
+    assert [len(own) for own in edges] == [8, 0] and sum(held) == 400_000 and len(held) == 4 and min(held) >= 90_000
